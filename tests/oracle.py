@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 import os
 
@@ -28,6 +29,8 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
