@@ -67,21 +67,32 @@ def indicator_long(spark: SparkSession, root: str) -> DataFrame:
     return long_from_wide(wide_features(indicator_store(spark, root), names), names)
 
 
-def select_features(pj: DataFrame, store: DataFrame, names: Sequence[str], sparse_limit: float = SPARSE_LIMIT) -> DataFrame:
-    """Per market and catalogued feature: null rate over the market's price rows, selection and reason."""
+def _catalog_positions(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "feature_name string, position int")
+
+
+def select_features(prices: DataFrame, store: DataFrame, names: Sequence[str], sparse_limit: float = SPARSE_LIMIT) -> DataFrame:
+    """Per market and catalogued feature: null rate over the market's price rows, selection and reason.
+
+    null rate = 1 - (price dates with a known value) / (price dates); counted from the store joined to
+    the price dates, so no wide matrix is needed.
+    """
     names = [n for n in names if n != "price_standard"]
-    rates = pj.groupBy("market_id").agg(
-        *[F.avg(F.col(n).isNull().cast("double")).alias(n) for n in names]
+    spark = prices.sparkSession
+    dates = prices.select("market_id", "date")
+    n_dates = dates.groupBy("market_id").agg(F.count(F.lit(1)).alias("_rows"))
+    known = store.filter(F.col("value").isNotNull() & F.col("feature_name").isin(names))
+    seen = known.groupBy("market_id", "feature_name").agg(F.lit(True).alias("_seen"))
+    on_dates = known.join(dates.withColumnRenamed("date", "obs_date"), on=["market_id", "obs_date"], how="left_semi")
+    hits = on_dates.groupBy("market_id", "feature_name").agg(F.count(F.lit(1)).alias("_hits"))
+    grid = n_dates.select("market_id", "_rows", F.explode(F.array(*[F.lit(n) for n in names])).alias("feature_name"))
+    j = grid.join(F.broadcast(_catalog_positions(spark, names)), on="feature_name").join(hits, on=["market_id", "feature_name"], how="left").join(
+        seen, on=["market_id", "feature_name"], how="left"
     )
-    stack = "stack({k}, {pairs}) AS (feature_name, position, null_rate)".format(
-        k=len(names), pairs=", ".join(f"'{n}', {i + 1}, `{n}`" for i, n in enumerate(names))
-    )
-    long = rates.selectExpr("market_id", stack)
-    observed = store.filter(F.col("value").isNotNull()).groupBy("market_id", "feature_name").agg(F.lit(True).alias("_seen"))
-    j = long.join(observed, on=["market_id", "feature_name"], how="left")
-    reason = F.when(F.col("_seen").isNull(), "not_observed").when(F.col("null_rate") >= sparse_limit, "too_sparse")
+    null_rate = 1.0 - F.coalesce(F.col("_hits"), F.lit(0)) / F.col("_rows")
+    reason = F.when(F.col("_seen").isNull(), "not_observed").when(null_rate >= sparse_limit, "too_sparse")
     return j.select(
-        "market_id", "feature_name", F.col("position").cast("int").alias("position"), "null_rate",
+        "market_id", "feature_name", "position", null_rate.alias("null_rate"),
         reason.isNull().alias("selected"), reason.alias("reason"),
     )
 
@@ -89,9 +100,28 @@ def select_features(pj: DataFrame, store: DataFrame, names: Sequence[str], spars
 def feature_selection(spark: SparkSession, root: str) -> DataFrame:
     """Indicator selection per market with the reason for every exclusion."""
     names = catalog_features(spark, root)
-    store = indicator_store(spark, root)
-    pj = join_prices_features(merged_prices(spark, root).drop("updated_at"), wide_features(store, names))
-    return select_features(pj, store, names)
+    return select_features(merged_prices(spark, root), indicator_store(spark, root), names)
+
+
+def selected_indicators(prices: DataFrame, store: DataFrame, selection: DataFrame) -> DataFrame:
+    """Selected indicators on every price date, interpolated in calendar time, as one map per row.
+
+    Long form: (market, feature) partitions carry the interpolation, so a market with many
+    features spreads over many tasks; the map keeps catalog order.
+    """
+    chosen = selection.filter("selected").select("market_id", "feature_name", "position")
+    grid = prices.select("market_id", "date").join(chosen, on="market_id")
+    vals = store.select("market_id", "feature_name", F.col("obs_date").alias("date"), "value")
+    long = grid.join(vals, on=["market_id", "feature_name", "date"], how="left")
+    filled = long.select(
+        "market_id", "date", "feature_name", "position",
+        fill.interpolated("value", "date", ["market_id", "feature_name"]).alias("value"),
+    )
+    entries = F.array_sort(F.collect_list(F.struct("position", "feature_name", "value")))
+    return filled.groupBy("market_id", "date").agg(
+        F.map_from_entries(F.transform(entries, lambda e: F.struct(e["feature_name"], e["value"]))).alias("indicators"),
+        F.min(F.col("value").isNotNull()).alias("_complete"),
+    )
 
 
 def build_feature_frame(prices: DataFrame, store: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -100,23 +130,15 @@ def build_feature_frame(prices: DataFrame, store: DataFrame, names: Sequence[str
     Indicators are interpolated in calendar time over the market's price dates and gathered into a
     map of the market's selected features (catalog order); rows with any NULL feature are dropped.
     """
-    names = list(names)
-    wide = wide_features(store, names)
-    pj = join_prices_features(prices.select("market_id", "date", *MEASURES), wide)
-    selection = select_features(pj, store, names).filter("selected").groupBy("market_id").agg(
-        F.collect_set("feature_name").alias("_selected")
-    )
-    filled = fill.interpolate_time(pj.select("market_id", "date", "price_standard", *names), ["price_standard", *names])
-    ind_all = F.create_map(*[e for n in names for e in (F.lit(n), F.col(n))]) if names else F.create_map().cast("map<string,double>")
-    rows = filled.filter(F.col("price_standard").isNotNull()).join(selection, on="market_id", how="left")
-    picked = F.map_filter(ind_all, lambda k, v: F.array_contains(F.coalesce(F.col("_selected"), F.array().cast("array<string>")), k))
-    staged = rows.select(
-        "market_id", "date", F.col("price_standard").alias("x"), picked.alias("indicators")
-    )
-    framed = feat.price_features(staged, "x")
-    complete = F.forall(F.map_values("indicators"), lambda v: v.isNotNull())
-    return framed.dropna(subset=feat.DERIVED_COLUMNS).filter(complete).select(
-        "market_id", "date", "x", *feat.DERIVED_COLUMNS, "indicators"
+    p = prices.select("market_id", "date", "price_standard")
+    selection = select_features(prices, store, names)
+    ind = selected_indicators(p, store, selection)
+    x = fill.interpolate_time(p, ["price_standard"]).filter(F.col("price_standard").isNotNull())
+    framed = feat.price_features(x.select("market_id", "date", F.col("price_standard").alias("x")), "x")
+    j = framed.dropna(subset=feat.DERIVED_COLUMNS).join(ind, on=["market_id", "date"], how="left")
+    empty = F.create_map().cast("map<string,double>")
+    return j.filter(F.coalesce("_complete", F.lit(True))).select(
+        "market_id", "date", "x", *feat.DERIVED_COLUMNS, F.coalesce("indicators", empty).alias("indicators")
     )
 
 

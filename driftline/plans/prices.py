@@ -230,3 +230,18 @@ def passing_price_rows(market_prices: DataFrame) -> DataFrame:
     """Landed rows with no failing value, for the merge after quarantine."""
     failing = price_range_failures(market_prices).select("market_id", "price_ts", "source", "ingested_at").distinct()
     return market_prices.join(failing, on=["market_id", "price_ts", "source", "ingested_at"], how="left_anti")
+
+
+def aligned_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, weekly and monthly indicator values placed on each market's price dates by time interpolation."""
+    return fill.align_on_dates(indicator_store(spark, root), merged_prices(spark, root))
+
+
+ALIGNED_INDICATORS_SQL = f"""WITH p AS ({MERGED_PRICES_SQL}), s AS ({INDICATOR_STORE_SQL}),
+known AS (SELECT DISTINCT market_id, feature_name FROM s WHERE value IS NOT NULL),
+pts AS (SELECT p.market_id, k.feature_name, p.date, CAST(NULL AS DOUBLE) AS value, true AS t
+        FROM (SELECT DISTINCT market_id, date FROM p) p JOIN known k ON p.market_id = k.market_id
+        UNION ALL SELECT s.market_id, s.feature_name, s.obs_date, s.value, false FROM s JOIN known k ON s.market_id = k.market_id AND s.feature_name = k.feature_name),
+m AS (SELECT market_id, feature_name, date, max(value) AS value, bool_or(t) AS t FROM pts GROUP BY ALL),
+i AS ({interpolation_sql("SELECT * FROM m", ["market_id", "feature_name"], "date", ["value"], keep=["t"])})
+SELECT market_id, date, feature_name, value FROM i WHERE t"""
