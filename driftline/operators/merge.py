@@ -64,6 +64,58 @@ def parse_indicator_rows(indicator_obs: DataFrame) -> DataFrame:
     return indicator_obs.withColumn("value", parse_decimal("value_text"))
 
 
+def fold_indicator_ranks(parsed: DataFrame) -> DataFrame:
+    """Fold parsed rows to one row per (key, batch_id, source_rank): min value, latest fetched_at.
+
+    The fold is idempotent and order-free, so folded rows can be folded again with new rows.
+    """
+    return parsed.groupBy(*INDICATOR_KEY, "batch_id", "source_rank").agg(
+        F.min("value").alias("value"), F.max("fetched_at").alias("fetched_at")
+    )
+
+
+def pick_indicator_deliveries(per_rank: DataFrame) -> DataFrame:
+    """From folded rows: the latest delivery per key and its first non-NULL value by source_rank."""
+    per_delivery = per_rank.groupBy(*INDICATOR_KEY, "batch_id").agg(
+        F.min_by("value", F.when(F.col("value").isNotNull(), F.col("source_rank"))).alias("value"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
+    best = per_delivery.groupBy(*INDICATOR_KEY).agg(
+        F.max(F.struct(ntz_micros("fetched_at").alias("t"), "batch_id", "value", "fetched_at")).alias("w")
+    )
+    return best.select(*INDICATOR_KEY, F.col("w.value").alias("value"), F.col("w.fetched_at").alias("fetched_at"))
+
+
+def price_winners(landed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Long, mergeable form of the price merge: per (market_id, date, measure) the winning rank and value.
+
+    rank packs (ingestion micros, source priority); equal ranks keep the larger value.  Folding the
+    output again with more rows gives the same result as folding all rows at once.  The measure
+    ``updated_at`` carries the latest ingestion time of the key.
+    """
+    rows = landed.withColumn("rank", ntz_micros("ingested_at") * 4 + source_priority(F.col("source")))
+    stack = "stack({n}, {pairs}) AS (measure, value)".format(
+        n=len(measures), pairs=", ".join(f"'{m}', CAST({m} AS DOUBLE)" for m in measures)
+    )
+    long = rows.selectExpr(*PRICE_KEY, "rank", "ingested_at", stack).filter("value IS NOT NULL")
+    stamp = rows.select(*PRICE_KEY, "rank", F.col("ingested_at"), F.lit("updated_at").alias("measure"), F.lit(None).cast("double").alias("value"))
+    return fold_price_winners(long.unionByName(stamp))
+
+
+def fold_price_winners(long: DataFrame) -> DataFrame:
+    """Fold long winner rows: greatest (rank, value) per (market_id, date, measure)."""
+    best = long.groupBy(*PRICE_KEY, "measure").agg(F.max(F.struct("rank", "value", "ingested_at")).alias("w"))
+    return best.select(*PRICE_KEY, "measure", F.col("w.rank").alias("rank"), F.col("w.value").alias("value"), F.col("w.ingested_at").alias("ingested_at"))
+
+
+def prices_from_winners(winners: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The wide price store from long winner rows."""
+    wide = winners.groupBy(*PRICE_KEY).pivot("measure", [*measures, "updated_at"]).agg(
+        F.first("value").alias("v"), F.first("ingested_at").alias("t")
+    )
+    return wide.select(*PRICE_KEY, *[F.col(f"{m}_v").alias(m) for m in measures], F.col("updated_at_t").alias("updated_at"))
+
+
 def merge_indicator_rows(indicator_obs: DataFrame) -> DataFrame:
     """Collapse landed indicator observations to one value per (market_id, feature_name, obs_date).
 

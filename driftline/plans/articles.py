@@ -192,3 +192,5 @@ SELECT a.date, count(*) AS n_articles, count(*) FILTER (WHERE title = '{NO_TITLE
   (SELECT list(short_title ORDER BY rank) FROM t WHERE t.date = a.date) AS titles,
   count(*) FILTER (WHERE contains(lower(title), 'price hike') OR contains(lower(title), 'price cut')) AS n_price_moves
 FROM a WHERE a.date IS NOT NULL GROUP BY a.date"""
+
+ARTICLE_STORE_SQL = f"SELECT url, date, title, content, page_id FROM ({STORE_SQL})"
