@@ -21,13 +21,15 @@ def interpolated(value: str, date: str, key: Sequence[str]) -> Column:
     Known values stay; NULLs before the first known value stay NULL; NULLs after the last known
     value take that value.
     """
-    order = Window.partitionBy(*key).orderBy(date)
-    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both neighbours come from growing frames (unbounded preceding to current row), which Spark
+    # evaluates incrementally; the next known value is the last one in descending date order.
+    # A frame reaching to unbounded following would be re-scanned for every row.
+    before = Window.partitionBy(*key).orderBy(F.col(date).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.partitionBy(*key).orderBy(F.col(date).desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value)
     known = F.when(v.isNotNull(), F.struct(F.col(date).alias("d"), v.alias("v")))
     prev = F.last(known, ignorenulls=True).over(before)
-    nxt = F.first(known, ignorenulls=True).over(after)
+    nxt = F.last(known, ignorenulls=True).over(after)
     span = F.datediff(nxt["d"], prev["d"])
     step = F.datediff(F.col(date), prev["d"])
     return (
