@@ -6,6 +6,8 @@ pruning and filters are left to Catalyst so they reach the parquet scan.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = [
@@ -36,4 +38,9 @@ def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_t
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        # A table landed as one file: watch its folder for that file name (the file source needs a folder).
+        folder, file_name = os.path.split(local)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(path)
