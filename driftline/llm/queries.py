@@ -8,9 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import bpe
+from driftline.llm.embedding_dedup import near_vectors
+from driftline.llm.language_model import score_texts
+from driftline.llm.licences import scan_licences
+from driftline.llm.main_text import main_text
 from driftline.llm.minhash import Similarity, near_duplicates
 from driftline.llm.mixing import mixed, word_count
 from driftline.llm.quality import QualityModel, fit_quality, score_quality
+from driftline.llm.storage import new_folder
+from driftline.llm.vector_search import top_matches
+from driftline.llm.warc import read_archives, write_archives
 
 #: Documents at or above this quality score count as good.
 GOOD = 0.7
@@ -62,3 +69,49 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(id_part(F.col("doc_id"), 4) == 2, F.lit(False))
     score = F.col("quality_score")
     return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= GOOD).cast("int").alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """log10 probability of every document under a model of all but a fifth of them."""
+    held_out = F.coalesce(id_part(F.col("doc_id"), 5) == 1, F.lit(False))
+    scored = score_texts(table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings within their labels."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def vector_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches of every hundredth embedding among all others."""
+    return top_matches(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives in the shared folder and read back from them."""
+    archives = new_folder(spark, "archives")
+    manifest = write_archives(table(spark, folder, "pages"), archives)
+    return read_archives(manifest, archives, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = scan_licences(table(spark, folder, "documents").select("doc_id", "text"))
+    notices = F.transform("notices", lambda n: n["label"])
+    score = F.when(F.size("notices") > 0, 1.0).when(F.size("places") > 0, 0.5).otherwise(0.0)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("phrases", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(F.concat("phrases", notices))), ",").alias("labels"),
+        score.alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text(table(spark, folder, "pages"))
