@@ -16,7 +16,8 @@ TITLE_PATTERN = r'(?s)<div class="article-head-title">(.*?)</div>'
 BODY_PATTERN = r'(?s)<div id="article-view-content-div">(.*?)</div>'
 PARAGRAPH_PATTERN = r"(?s)<p(?:\s[^>]*)?>(.*?)</p>"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_EDGE_SPACE = r"^\s+|\s+$"
+#: White space of any script, such as the no-break space.
+_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def strip_space(c) -> Column:

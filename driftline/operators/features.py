@@ -131,8 +131,8 @@ def ewm_mean(
     ewm_t = Σ q^(t-i)·x_i / Σ q^(t-i) over non-NULL x_i, i ≤ t, q = 1 - alpha.  Rows are cut into
     blocks of B rows with q^B ≈ 1e-20, so within-block powers q^-j never overflow.  Each row sums
     its own block up to itself plus the previous block's total; older blocks weigh below double
-    precision.  Where neither block holds a value yet, the mean is unchanged since the last value,
-    so the last defined result is carried forward.
+    precision.  A row without a value leaves the mean as it was after the last value, however long
+    ago that is, so means are computed at values only and carried forward.
     """
     key = list(key)
     w = Window.partitionBy(*key).orderBy(date)
@@ -158,7 +158,7 @@ def ewm_mean(
     decay = F.pow(F.lit(q), F.col("_j"))
     num = F.coalesce(F.col("_cn"), F.lit(0.0)) * decay + F.coalesce(F.col("_pn"), F.lit(0.0)) * decay * q
     den = F.coalesce(F.col("_cd"), F.lit(0.0)) * decay + F.coalesce(F.col("_pd"), F.lit(0.0)) * decay * q
-    raw = F.when(den > 0, num / den)
+    raw = F.when(v.isNotNull(), num / den)
     carried = j.withColumn("_raw", raw).withColumn(
         out, F.last("_raw", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )

@@ -151,7 +151,7 @@ def news_daily_digest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # SQL statements of the results.
 
-_TRIM = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+_TRIM = r"regexp_replace({x}, '^[\s\x0B\x85\p{{Z}}]+|[\s\x0B\x85\p{{Z}}]+$', '', 'g')"
 EXTRACT_SQL = rf"""SELECT url,
   CASE WHEN regexp_matches(w, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime(w, '%Y-%m-%d') AS DATE) END AS date,
   CASE WHEN contains(html, '<div class="article-head-title">')

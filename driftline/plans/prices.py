@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.functions.numeric import nan_to_null, parse_status
@@ -199,27 +199,39 @@ def quarantined_price_values(spark: SparkSession, root: str) -> DataFrame:
     return price_range_failures(rows)
 
 
-def price_range_failures(market_prices: DataFrame) -> DataFrame:
-    ids = ["market_id", "price_ts", "source", "ingested_at", "batch_id"]
-    cleaned = market_prices.select(*ids, *[nan_to_null(m).alias(m) for m in MEASURES])
-    stack = "stack({n}, {pairs}) AS (measure, value)".format(
-        n=len(MEASURES), pairs=", ".join(f"'{m}', {m}" for m in MEASURES)
+ROW_IDS = ["market_id", "price_ts", "source", "ingested_at", "batch_id"]
+
+
+def _cleaned_prices(market_prices: DataFrame) -> DataFrame:
+    return market_prices.select(*ROW_IDS, *[nan_to_null(m).alias(m) for m in MEASURES])
+
+
+def _measure_values(cleaned: DataFrame) -> DataFrame:
+    stack = "stack({n}, {pairs}) AS (measure, value)".format(n=len(MEASURES), pairs=", ".join(f"'{m}', {m}" for m in MEASURES))
+    return cleaned.distinct().selectExpr(*ROW_IDS, stack).filter("value IS NOT NULL")
+
+
+def price_bounds(values: DataFrame) -> DataFrame:
+    """IQR fences per market and measure."""
+    width = F.col("q3") - F.col("q1")
+    return values.groupBy("market_id", "measure").agg(F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3")).select(
+        "market_id", "measure", (F.col("q1") - 1.5 * width).alias("lower_bound"), (F.col("q3") + 1.5 * width).alias("upper_bound")
     )
-    values = cleaned.distinct().selectExpr(*ids, stack).filter("value IS NOT NULL")
-    bounds = values.groupBy("market_id", "measure").agg(
-        F.percentile("value", 0.25).alias("q1"), F.percentile("value", 0.75).alias("q3")
-    ).select(
-        "market_id", "measure",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("lower_bound"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("upper_bound"),
+
+
+def failure_reason(value: Column, is_price: Column, lower: Column, upper: Column) -> Column:
+    return (
+        F.when(value < 0, "negative")
+        .when((value == 0) & is_price, "zero_price")
+        .when((value < lower) | (value > upper), "outside_range")
     )
-    j = values.join(bounds, on=["market_id", "measure"])
+
+
+def price_range_failures(market_prices: DataFrame) -> DataFrame:
+    values = _measure_values(_cleaned_prices(market_prices))
+    j = values.join(price_bounds(values), on=["market_id", "measure"])
     is_price = F.col("measure").startswith("price_") | F.col("measure").startswith("region_")
-    reason = (
-        F.when(F.col("value") < 0, "negative")
-        .when((F.col("value") == 0) & is_price, "zero_price")
-        .when((F.col("value") < F.col("lower_bound")) | (F.col("value") > F.col("upper_bound")), "outside_range")
-    )
+    reason = failure_reason(F.col("value"), is_price, F.col("lower_bound"), F.col("upper_bound"))
     return j.select(
         "market_id", "price_ts", "source", "ingested_at", "measure", "value", reason.alias("reason"),
         "lower_bound", "upper_bound",
@@ -227,9 +239,50 @@ def price_range_failures(market_prices: DataFrame) -> DataFrame:
 
 
 def passing_price_rows(market_prices: DataFrame) -> DataFrame:
-    """Landed rows with no failing value, for the merge after quarantine."""
-    failing = price_range_failures(market_prices).select("market_id", "price_ts", "source", "ingested_at").distinct()
-    return market_prices.join(failing, on=["market_id", "price_ts", "source", "ingested_at"], how="left_anti")
+    """Landed rows without a failing value; each row is judged on its own values."""
+    bounds = price_bounds(_measure_values(_cleaned_prices(market_prices)))
+    fences = bounds.groupBy("market_id").agg(F.map_from_entries(F.collect_list(F.struct("measure", F.struct("lower_bound", "upper_bound")))).alias("_fences"))
+    failing = F.lit(False)
+    for m in MEASURES:
+        own = F.col("_fences")[m]
+        reason = failure_reason(nan_to_null(m), F.lit(m.startswith(("price_", "region_"))), own["lower_bound"], own["upper_bound"])
+        failing = failing | reason.isNotNull()
+    return market_prices.join(fences, on="market_id", how="left").filter(~failing).select(*market_prices.columns)
+
+
+def validated_price_store(spark: SparkSession, root: str) -> DataFrame:
+    """The daily price store merged from rows without a failing value only."""
+    return merge.merge_price_rows(passing_price_rows(read_table(spark, root, "market_prices").distinct()))
+
+
+def layer_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and measure: dates that each price layer knows, and where raw and crawled values differ."""
+    layers = price_layers(spark, root)
+    r, c = layers["raw"].alias("r"), layers["crawled"].alias("c")
+    pairs = [F.struct(F.lit(m).alias("measure"), F.col(f"r.{m}").alias("raw"), F.col(f"c.{m}").alias("crawled")) for m in MEASURES]
+    values = r.join(c, on=["market_id", "date"], how="full_outer").select("market_id", F.inline(F.array(*pairs)))
+    difference = F.abs(F.col("raw") - F.col("crawled"))
+    return values.groupBy("market_id", "measure").agg(
+        F.count("raw").alias("raw_n"), F.count("crawled").alias("crawled_n"), F.count(F.coalesce("crawled", "raw")).alias("merged_n"),
+        F.count(difference).alias("both_n"), F.count(F.when(F.col("raw") != F.col("crawled"), 1)).alias("differing_n"), F.max(difference).alias("max_abs_diff"),
+    )
+
+
+def indicator_names(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered indicator names matched to the catalog: as they are, after clean-up, or ignoring case."""
+    delivered = read_table(spark, root, "indicator_obs").groupBy("feature_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    names = delivered.withColumn("clean_name", F.regexp_replace("feature_name", r"(?U)\s+", "_"))
+    # The catalog is a fixed dimension of a few dozen rows: broadcasting it is bounded.
+    catalog = read_table(spark, root, "indicator_catalog").select(F.col("feature_name").alias("name")).distinct()
+    folded = catalog.groupBy(F.lower("name").alias("folded")).agg(F.min("name").alias("alike"), F.count("name").alias("_n")).filter("_n = 1")
+    j = (
+        names.join(F.broadcast(catalog.select(F.col("name").alias("same"))), F.col("feature_name") == F.col("same"), "left")
+        .join(F.broadcast(catalog.select(F.col("name").alias("cleaned"))), F.col("clean_name") == F.col("cleaned"), "left")
+        .join(F.broadcast(folded), F.lower("clean_name") == F.col("folded"), "left")
+    )
+    found = F.coalesce("same", "cleaned", "alike")
+    status = F.when(F.col("same").isNotNull(), "exact").when(found.isNotNull(), "recovered").otherwise("unknown")
+    return j.select("feature_name", "clean_name", found.alias("catalog_name"), status.alias("status"), "n_rows")
 
 
 def aligned_indicators(spark: SparkSession, root: str) -> DataFrame:

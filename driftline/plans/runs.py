@@ -92,7 +92,7 @@ def dashboard_rows(prices: DataFrame, markets: DataFrame, runs: DataFrame) -> Da
     return j.select(
         "market_id", F.col("w.date").alias("last_date"), F.col("w.price_standard").alias("price_standard"),
         F.col("w.price_special").alias("price_special"), vol.alias("volume_incoming"),
-        F.least(vol / UTILISATION_CAPACITY * 100, F.lit(100.0)).alias("utilisation_pct"),
+        F.when(vol.isNotNull(), F.least(vol / UTILISATION_CAPACITY * 100, F.lit(100.0))).alias("utilisation_pct"),
         F.transform("_l", lambda s: s["v"]).alias("last5"), last_update.alias("last_update"),
     )
 
@@ -125,6 +125,6 @@ DASHBOARD_SQL = f"""WITH p AS ({MERGED_PRICES_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY market_id ORDER BY date DESC) AS r FROM p),
 a AS (SELECT market_id, list(price_standard ORDER BY r) AS last5 FROM r WHERE r <= 5 GROUP BY market_id)
 SELECT m.market_id, r.date AS last_date, r.price_standard, r.price_special, r.volume_incoming,
-  least(r.volume_incoming / 5000 * 100, 100.0) AS utilisation_pct, a.last5,
+  CASE WHEN r.volume_incoming IS NOT NULL THEN least(r.volume_incoming / 5000 * 100, 100.0) END AS utilisation_pct, a.last5,
   (SELECT max(executed_at) FROM crawl_runs WHERE status = 'success' AND crawl_type = 'run_crawling') AS last_update
 FROM markets m JOIN r ON r.market_id = m.market_id AND r.r = 1 JOIN a ON a.market_id = m.market_id"""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -225,12 +228,17 @@ def lag_correlation(spark: SparkSession, root: str, max_lag: int = 60) -> DataFr
 def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     """VIF of each measure against the other nine per market, from per-market cross-product sums.
 
-    One aggregate pass builds each market's 10×10 moment matrix; the small matrices are solved
-    per market by a grouped pandas function (numpy), so only p×p numbers leave the JVM.
+    One aggregate pass builds each market's 10×10 covariance matrix; the small matrices are solved
+    per market by a grouped pandas function (numpy), so only p×p numbers leave the JVM.  A market
+    without complete rows has n = 0.
     """
-    p = merged_prices(spark, root).dropna(subset=MEASURES)
-    prods = [F.sum(F.col(a) * F.col(b)).alias(f"{a}__{b}") for i, a in enumerate(MEASURES) for b in MEASURES[i:]]
-    sums = p.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in MEASURES], *prods)
+    p = merged_prices(spark, root)
+    whole = reduce(and_, [F.col(m).isNotNull() for m in MEASURES])
+    complete = [F.when(whole, F.col(m)).alias(m) for m in MEASURES]
+    p = p.select("market_id", *complete)
+    prods = [F.covar_pop(a, b).alias(f"{a}__{b}") for i, a in enumerate(MEASURES) for b in MEASURES[i:]]
+    spread = [(F.max(m) > F.min(m)).alias(m) for m in MEASURES]
+    sums = p.groupBy("market_id").agg(F.count(MEASURES[0]).alias("n"), *spread, *prods)
     schema = T.StructType([T.StructField("market_id", T.LongType()), T.StructField("measure", T.StringType()),
                            T.StructField("n", T.LongType()), T.StructField("vif", T.DoubleType())])
 
@@ -242,17 +250,16 @@ def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
         for _, row in pdf.iterrows():
             n = int(row["n"])
             k = len(MEASURES)
-            mean = np.array([row[m] / n for m in MEASURES]) if n else np.zeros(k)
+            varies = n > 10 and all(row[m] for m in MEASURES)
             cov = np.zeros((k, k))
             for i, a in enumerate(MEASURES):
                 for j in range(i, k):
                     b = MEASURES[j]
-                    c = row[f"{a}__{b}"] / n - mean[i] * mean[j] if n else 0.0
-                    cov[i, j] = cov[j, i] = c
-            scale = np.sqrt(np.clip(np.diag(cov), 0, None))
+                    cov[i, j] = cov[j, i] = row[f"{a}__{b}"] if varies else 0.0
+            scale = np.sqrt(np.diag(cov))
             for j, m in enumerate(MEASURES):
                 vif = None
-                if n > 10 and np.all(scale > 1e-12 * np.maximum(1.0, np.abs(mean))):
+                if varies:
                     corr = cov / np.outer(scale, scale)
                     others = [i for i in range(k) if i != j]
                     coef, *_ = np.linalg.lstsq(corr[np.ix_(others, others)], corr[others, j], rcond=None)

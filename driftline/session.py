@@ -27,17 +27,15 @@ def build_session(master: str | None = None, app_name: str = "driftline", conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Jobs cut long lineage by writing there; a machine-local folder would not survive the loss
-    of an executor, so the setting must come from the cluster configuration.
+    Jobs cut long lineage by writing there.  Where ``spark.checkpoint.dir`` is unset, a folder in the
+    warehouse is used, which executors share as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # Unset: fall back to a folder under the configured warehouse location (shared on a cluster).
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if not warehouse:
             raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
         path = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", path)
     return path

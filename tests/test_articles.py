@@ -30,7 +30,7 @@ def _pages(spark, rows):
 def test_extraction_edge_cases(spark):
     # Made-up pages for the test: missing blocks, stray white space, odd bylines.
     t = dt.datetime(2024, 3, 6, 8, 0)
-    html_full = '<div class="article-head-title">\n  Steel price hike </div><div id="article-view-content-div"><p>  one </p>\n<p>two\t</p></div>'
+    html_full = '<div class="article-head-title">\n  Zinc price hike </div><div id="article-view-content-div"><p>  one </p>\n<p>two\t</p></div>'
     rows = [
         (1, "u1", t, "Market | desk-01 | 2024-03-05 10:00", html_full),
         (2, "u2", t, "2024-03-05 10:00", "<p>orphan</p>"),
@@ -40,7 +40,7 @@ def test_extraction_edge_cases(spark):
         (6, "u6", t, "a | b | 2024-02-30", html_full),
     ]
     got = {r.page_id: r for r in articles.extract_articles(_pages(spark, rows)).collect()}
-    assert got[1].title == "Steel price hike" and got[1].content == "one two" and got[1].date == dt.date(2024, 3, 5)
+    assert got[1].title == "Zinc price hike" and got[1].content == "one two" and got[1].date == dt.date(2024, 3, 5)
     assert got[2].title == "제목 없음" and got[2].content == "내용 없음" and got[2].date == dt.date(2024, 3, 5)
     assert got[3].content == "" and got[3].date is None
     assert got[4].date is None and got[5].date is None and got[6].date is None

@@ -20,6 +20,6 @@ def test_keyed_against_sql(spark, sf, query, sql, key):
 
 
 def test_keyword_groups_first_match_wins(spark):
-    df = spark.createDataFrame([("scrap_import_a",), ("fx_usd_a",), ("Scrap_x",), ("steel_output_a",), ("policy_rate_a",)], "feature_name string")
+    df = spark.createDataFrame([("scrap_import_a",), ("fx_usd_a",), ("Scrap_x",), ("mill_output_a",), ("policy_rate_a",)], "feature_name string")
     got = {r.feature_name: r.g for r in df.select("feature_name", runs.keyword_group("feature_name").alias("g")).collect()}
-    assert got == {"scrap_import_a": "raw_material", "fx_usd_a": "macro", "Scrap_x": "other", "steel_output_a": "production", "policy_rate_a": "macro"}
+    assert got == {"scrap_import_a": "raw_material", "fx_usd_a": "macro", "Scrap_x": "other", "mill_output_a": "production", "policy_rate_a": "macro"}
