@@ -91,16 +91,21 @@ class _ArchiveFile:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, file_bytes: int, date: str) -> Iterator[pa.RecordBatch]:
-    file, shard, number = None, None, 0
+    file, shard, number, revisit = None, None, 0, None
     for batch in batches:
         for row in batch.to_pylist():
+            identity = row["shard"], row["id"], row["digest"]
+            if not row["mark"]:
+                revisit = identity, row["refers_to"]
+                continue
+            refers_to = revisit[1] if revisit and revisit[0] == identity else None
             if file and (row["shard"] != shard or file.size >= file_bytes):
                 yield file.close()
                 file, number = None, number + 1
             if row["shard"] != shard:
                 shard, number = row["shard"], 0
             file = file or _ArchiveFile(folder, f"part-{shard:07d}-{number:05d}.warc.gz")
-            file.add(record(row["id"], row["url"], row["payload"], row["size"], row["digest"], row["refers_to"], date))
+            file.add(record(row["id"], row["url"], row["payload"], row["size"], row["digest"], refers_to, date))
     if file:
         yield file.close()
 
@@ -118,16 +123,18 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     system, root = file_system(folder)
     system.create_dir(root, recursive=True)
     payload = F.coalesce(F.col(html_column).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("size", F.length("payload")).withColumn("digest", F.sha1("payload"))
-    heads = rows.where(F.col("size") >= least_revisit).groupBy("digest").agg(F.max("id").alias("head"), F.count("size").alias("n")).where("n > 1").select("digest", "head")
     total = pages.agg(F.sum(F.octet_length(html_column))).first()[0] or 0
-    shards = total // shard_bytes + 1
+    shards = int(total // shard_bytes + 1)
     place = F.xxhash64("id", "url")
     shard = F.least(F.floor((place / F.lit(2.0**64) + 0.5) * shards), F.lit(shards - 1)).cast("int")
-    refers_to = F.when(F.col("id") < F.col("head"), F.col("head"))
-    ready = rows.join(heads, "digest", "left").select("id", "url", "size", "digest", refers_to.alias("refers_to"), place.alias("place"), shard.alias("shard"), F.when(refers_to.isNull(), F.col("payload")).alias("payload"))
-    ordered = ready.repartition("shard").sortWithinPartitions("shard", "place", "id", "digest")
+    rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), F.length(payload).alias("size"), F.sha1(payload).alias("digest"), payload.alias("payload"))
+    rows = rows.withColumn("place", place).withColumn("shard", shard)
+    # Payloads move once, to their shard; which of them are revisits arrives there in rows of its own.
+    known = rows.where(F.col("size") >= least_revisit).drop("payload")
+    heads = known.groupBy("digest").agg(F.max("id").alias("refers_to"))
+    marks = known.join(heads, "digest").where("id < refers_to").withColumn("payload", F.lit(None).cast("binary")).withColumn("mark", F.lit(0))
+    both = rows.withColumn("refers_to", F.lit(None).cast("long")).withColumn("mark", F.lit(1)).unionByName(marks)
+    ordered = both.repartitionById(shards, "shard").sortWithinPartitions("shard", "place", "id", "digest", "mark")
     written = ordered.mapInArrow(lambda b: _write(b, folder, file_bytes, date), "file string, records long, bytes long")
     written.write.json(f"{folder}/manifest")
     return spark.read.schema("file string, records long, bytes long").json(f"{folder}/manifest")
@@ -195,4 +202,5 @@ def read_archives(manifest: DataFrame, folder: str, payloads: bool = True) -> Da
                     yield pa.RecordBatch.from_pylist(rows, kept)
 
     schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
-    return manifest.select("file").repartition("file").mapInArrow(read, schema + ", payload binary" * payloads)
+    files = manifest.select("file").distinct()
+    return files.repartition(max(1, files.count()), "file").mapInArrow(read, schema + ", payload binary" * payloads)
