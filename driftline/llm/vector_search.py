@@ -124,6 +124,6 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 10, scale: float =
     sides = blocks.select(every(parts).alias("part"), one(shards).alias("shard"), F.lit(False).alias("asked"), "ids", "rows").union(
         asked.select(one(parts).alias("part"), every(shards).alias("shard"), F.lit(True).alias("asked"), "ids", "rows")
     )
-    found = sides.repartition("part", "shard").sortWithinPartitions("part", "shard").mapInArrow(lambda b: _search(b, k), "query_id long, id long, score long")
+    found = sides.repartition(parts * shards, "part", "shard").sortWithinPartitions("part", "shard").mapInArrow(lambda b: _search(b, k), "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
