@@ -28,9 +28,11 @@ from driftline.llm.tokens import slices
 #: How a text is split before encoding: contractions, letters, numbers, other marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 #: Bytes of text whose pieces are encoded together.
-BODY_BYTES = 16 << 20
+BODY_BYTES = 8 << 20
 #: Distinct pieces remembered from one body to the next.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 200_000
+#: Rows that are decoded or hashed at once.
+ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -198,7 +200,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], ranks: str, text: str) -> Iterat
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks: str, ids: str) -> Iterator[pa.RecordBatch]:
     merges = read_merges(SparkFiles.get(ranks))
-    for batch in batches:
+    for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, len(whole), ROWS)):
         texts = [None if x is None else decode(merges, x.values.to_numpy()) if len(x) else b"" for x in batch.column(ids)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
@@ -224,7 +226,7 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (rows.slice(i, ROWS) for rows in batches for i in range(0, len(rows), ROWS)):
         ids, texts = batch.column("token_ids"), batch.column("decoded")
         whole = [x.values.to_numpy().astype("<u4") for x in ids]
         columns = [

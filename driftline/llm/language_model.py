@@ -26,9 +26,11 @@ from driftline.llm.tokens import SLICE_BYTES, groups, mix, slices, words
 #: Least share of all tokens at which a word or bigram is broadcast.
 LEAST_SHARE = 2.0**-20
 #: Bytes of text for each shard of the count tables, and the least number of shards.
-SHARD_BYTES, LEAST_SHARDS = 64 << 20, 12
+SHARD_BYTES, LEAST_SHARDS = 32 << 20, 12
+#: Parts in which each shard's counts are summed, so that a task holds one part at a time.
+SHARD_PARTS = 8
 #: Keys that a task gathers before it sends its counts on.
-HELD_KEYS = 1 << 21
+HELD_KEYS = 1 << 20
 #: The token that closes each text; it is also the context of a text's first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Share of the training texts held out to learn the weights, as one part in so many.
@@ -108,13 +110,10 @@ def summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(c[order], starts) if len(starts) else c[:0] for c in counts)
 
 
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(keys.view(np.uint64)) % np.uint64(shards)).astype(np.int32)
-
-
-def _packed(shards: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[list]:
-    """Parts of parallel arrays by shard, as bytes."""
-    part = shard_of(keys, shards)
+def _packed(shards: int, keys: np.ndarray, *columns: np.ndarray, parts: int = 1) -> Iterator[list]:
+    """Parallel arrays split by the shard of their key, as bytes; ``parts`` splits every shard further."""
+    part = (mix(keys.view(np.uint64)) % np.uint64(shards * SHARD_PARTS)).astype(np.int64) * parts // SHARD_PARTS
+    shards = shards * parts
     order = np.argsort(part, kind="stable")
     cuts = np.searchsorted(part[order], np.arange(shards + 1))
     for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
@@ -135,7 +134,7 @@ def _column(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarr
 
 
 def count_table(training: DataFrame, shards: int, known: Frequent | None = None) -> DataFrame:
-    """Counts of all tokens, or of class pairs if ``known`` is given, in one row per hash shard."""
+    """Counts of all tokens, or of class pairs if ``known`` is given, in ``SHARD_PARTS`` rows per shard."""
     shared = training.sparkSession.sparkContext.broadcast(known)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,9 +148,9 @@ def count_table(training: DataFrame, shards: int, known: Frequent | None = None)
                 if sum(len(p[0]) for p in parts) > HELD_KEYS:
                     parts = [summed(*map(np.concatenate, zip(*parts)))]
                     if len(parts[0][0]) > HELD_KEYS // 2:
-                        yield _batch(list(_packed(shards, *parts.pop())), _COUNT_NAMES, _COUNT_KINDS)
+                        yield _batch(list(_packed(shards, *parts.pop(), parts=SHARD_PARTS)), _COUNT_NAMES, _COUNT_KINDS)
         if parts:
-            yield _batch(list(_packed(shards, *summed(*map(np.concatenate, zip(*parts))))), _COUNT_NAMES, _COUNT_KINDS)
+            yield _batch(list(_packed(shards, *summed(*map(np.concatenate, zip(*parts))), parts=SHARD_PARTS)), _COUNT_NAMES, _COUNT_KINDS)
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, ["shard"]):
@@ -272,21 +271,24 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each shard's counts come first, then what was asked of it."""
-        m, at_hand, keys, counts = model.value, None, None, None
+        m, at_hand, held, keys, counts = model.value, None, [], None, None
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 if row["kind"] == 2:
                     yield pa.ipc.open_stream(row["ids"]).read_next_batch()
                     continue
+                if (row["shard"], row["kind"]) != at_hand:
+                    at_hand, held, keys = (row["shard"], row["kind"]), [], np.zeros(1, np.int64)
+                    counts = np.zeros(1, np.int64)
                 if row["rows"] is None:
-                    at_hand = row["shard"], row["kind"]
-                    keys, counts = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)
+                    held.append((np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)))
                     continue
+                if held:
+                    keys, counts = summed(*map(np.concatenate, zip(*held)))
+                    held = []
                 wanted, of = np.frombuffer(row["keys"], np.int64), np.frombuffer(row["rows"], np.int32)
-                seen = np.zeros(len(wanted), np.int64)
-                if at_hand == (row["shard"], row["kind"]):
-                    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                    seen = np.where(keys[at] == wanted, counts[at], 0)
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                seen = np.where(keys[at] == wanted, counts[at], 0)
                 ids = pa.ipc.open_stream(row["ids"]).read_next_batch().column(0)
                 n, zero = len(ids), np.zeros(len(ids))
                 if row["kind"] == 0:
@@ -299,7 +301,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
             totals = [(_column(batch.slice(i, 1), "fitted", np.int64) + _column(batch.slice(i, 1), "held", np.int64)).tobytes() for i in range(len(batch))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "kind", "keys")), pa.array(totals, pa.binary()), pa.nulls(len(batch), pa.binary()), pa.nulls(len(batch), pa.binary())], names)
 
-    tables = [t.withColumn("kind", F.lit(k)).mapInArrow(added, schema) for k, t in enumerate((unigrams, bigrams))]
+    whole = F.floor(F.col("shard") / SHARD_PARTS).cast("int")
+    tables = [t.withColumn("shard", whole).withColumn("kind", F.lit(k)).mapInArrow(added, schema) for k, t in enumerate((unigrams, bigrams))]
     requests = source.select("id", "text").mapInArrow(asked, schema).union(tables[0]).union(tables[1])
     ordered = requests.repartition(2 * shards, "shard", "kind").sortWithinPartitions("shard", "kind", F.col("rows").isNotNull())
     parts = ordered.mapInArrow(answered, "id long, n_tokens long, n_known long, base_score double, score double")
