@@ -56,6 +56,10 @@ FROM (SELECT *, CASE WHEN horizon IN (10, 20) THEN 10.0 WHEN horizon IN (30, 45)
       FROM b WHERE abs_error IS NOT NULL)
 GROUP BY model_type, horizon, tolerance"""
 
+SCORECARD_SQL = f"""SELECT model_type, horizon, count(*) AS n, avg(abs_error) AS mae, sqrt(avg(error * error)) AS rmse,
+  avg(100 * abs_error / abs(actual)) FILTER (WHERE actual <> 0) AS mape, avg(error) AS bias
+FROM ({BACKFILL_SQL}) WHERE error IS NOT NULL GROUP BY model_type, horizon"""
+
 CONFORMAL_SQL = f"""WITH b AS ({BACKFILL_SQL}),
 c AS (SELECT max(base_date) - INTERVAL 180 DAY AS cut FROM b),
 cal AS (SELECT model_type, horizon, abs_error, count(*) OVER (PARTITION BY model_type, horizon) AS m,
@@ -165,6 +169,16 @@ def tolerance_hits(spark: SparkSession, root: str) -> DataFrame:
     return agg.select("model_type", "horizon", "tolerance", "n", "hits", pct.alias("accuracy_pct"), accuracy_band(pct).alias("band"))
 
 
+def forecast_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Realised error of the stored forecasts per model type and horizon; a positive bias means too high."""
+    b = forecast_backfill(spark, root).filter(F.col("error").isNotNull())
+    share = F.when(F.col("actual") != 0, 100 * F.col("abs_error") / F.abs("actual"))
+    return b.groupBy("model_type", "horizon").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg(share).alias("mape"), F.avg("error").alias("bias"),
+    )
+
+
 def conformal_intervals(spark: SparkSession, root: str, cut: dt.date | None = None, coverage: float = 0.9) -> DataFrame:
     """Split-conformal intervals: q = the ceil((m+1)·coverage)-th smallest past absolute error."""
     b = forecast_backfill(spark, root)

@@ -11,6 +11,7 @@ KEYED = [
     (forecasts.latest_forecasts, forecasts.LATEST_FORECAST_SQL, ["market_id", "model_type", "horizon"]),
     (forecasts.direction_hit_rate, forecasts.DIRECTION_ACCURACY_SQL, ["horizon"]),
     (forecasts.tolerance_hits, forecasts.TOLERANCE_HITS_SQL, ["model_type", "horizon"]),
+    (forecasts.forecast_scorecard, forecasts.SCORECARD_SQL, ["model_type", "horizon"]),
     (forecasts.conformal_intervals, forecasts.CONFORMAL_SQL, ["market_id", "base_date", "model_type", "horizon"]),
     (forecasts.forecast_timeline, forecasts.TIMELINE_SQL, ["market_id", "kind", "date", "horizon"]),
 ]
