@@ -157,5 +157,8 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     suffixes = parsed.where("print is not null").select("host", "print", F.explode("windows").alias("window"))
     shared = suffixes.groupBy("host", "window").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("host", "window")
     by_page = suffixes.join(shared, ["host", "window"]).groupBy("host", "print").agg(F.collect_set("window").alias("shared"))
-    cleaned = parsed.join(by_page, ["host", "print"], "left").mapInArrow(_clean, f"id {kind}, url string, text string")
+    # Pages without loose text have nothing to look up, so they are not shuffled.
+    settled = parsed.where("print is null").withColumn("shared", F.lit(None).cast("array<long>"))
+    compared = parsed.where("print is not null").join(by_page, ["host", "print"], "left")
+    cleaned = settled.unionByName(compared).mapInArrow(_clean, f"id {kind}, url string, text string")
     return cleaned.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("long").alias("n_chars"))
