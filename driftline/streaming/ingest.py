@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from driftline.operators import merge
 from driftline.plans.articles import extract_articles
 from driftline.session import checkpoint_dir
-from driftline.sources.stores import SnapshotTable
+from driftline.sources.stores import DatedTable, SnapshotTable
 from driftline.sources.tables import read_stream_table
 
 
@@ -45,7 +45,7 @@ class FoldingStore:
         return self.table.read()
 
 
-def run_available(stream: DataFrame, store: FoldingStore, progress_dir: str) -> None:
+def run_available(stream: DataFrame, store: FoldingStore | ArticleStore, progress_dir: str) -> None:
     """Process everything available now, then stop; progress is kept in ``progress_dir``."""
     q = stream.writeStream.foreachBatch(store.apply).option("checkpointLocation", progress_dir).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -69,9 +69,28 @@ def _first_crawl(rows: DataFrame) -> DataFrame:
     return best.select("url", "w.crawled_at", "w.page_id", "w.date", "w.title", "w.content")
 
 
-def article_store(spark: SparkSession, path: str) -> FoldingStore:
-    prepare = lambda b: _first_crawl(extract_articles(b))
-    return FoldingStore(spark, path, prepare, _first_crawl)
+class ArticleStore:
+    """Articles partitioned by day; a micro-batch only adds links that are not stored yet.
+
+    Should a page arrive after a later crawl of its link, it is added too and readers take the first crawl.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = DatedTable(spark, path)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        done, _ = self.table.last()
+        if done is not None and batch_id <= done:
+            return
+        incoming, stored = _first_crawl(extract_articles(batch)).alias("new"), self.table.read()
+        if stored is not None:
+            crawl = lambda side: F.struct(f"{side}.crawled_at", f"{side}.page_id")
+            known = F.col("new.url").eqNullSafe(F.col("old.url")) & (crawl("old") <= crawl("new"))
+            incoming = incoming.join(stored.select("url", "crawled_at", "page_id").alias("old"), known, "left_anti")
+        self.table.append(incoming, tag=batch_id)
+
+    def read(self) -> DataFrame:
+        return _first_crawl(self.table.read())
 
 
 def stream_prices(spark: SparkSession, source_root: str, store_path: str, progress_dir: str, max_files: int | None = None) -> DataFrame:
@@ -90,7 +109,7 @@ def stream_indicators(spark: SparkSession, source_root: str, store_path: str, pr
 
 def stream_articles(spark: SparkSession, source_root: str, store_path: str, progress_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the article store (one row per url, first crawl) current from crawled page files."""
-    store = article_store(spark, store_path)
+    store = ArticleStore(spark, store_path)
     run_available(read_stream_table(spark, source_root, "news_pages", max_files), store, progress_dir)
     return store.read().select("url", "date", "title", "content", "page_id")
 

@@ -46,3 +46,18 @@ def test_schema_check_reports_missing(spark):
     assert rows["market_id"].present and not rows["price_ts"].present and not rows["market_id"].ok
     with pytest.raises(ValueError):
         prices.require_columns(df)
+
+
+def test_crawls_add_new_days_once(spark, scratch_dir):
+    """Pages made up for this test; a second crawl brings one later article and repeats the rest."""
+    page = "<div class='article-head-title'>t</div><div id='article-view-content-div'><p>b</p></div>"
+    rows = [(i, f"u{i}", f"2024-03-0{i} 10:00:00", f"News | desk-01 | 2024-03-0{i} 09:00", page) for i in (1, 2, 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, crawled_at string, list_line string, html string")
+    pages = pages.withColumn("crawled_at", F.col("crawled_at").cast("timestamp_ntz"))
+    stores = jobs.Stores(spark, f"{scratch_dir}/stores")
+    pages.filter("page_id < 3").write.parquet(f"{scratch_dir}/a/news_pages.parquet")
+    pages.write.parquet(f"{scratch_dir}/b/news_pages.parquet")
+    assert [jobs.crawl_articles(spark, f"{scratch_dir}/{crawl}", stores)[0] for crawl in "abb"] == [2, 1, 0]
+    assert sorted(r.url for r in stores.articles.read().collect()) == ["u1", "u2", "u3"]
+    assert str(stores.articles.last()[1]) == "2024-03-03"
+    assert stores.log.read().count() == 3
