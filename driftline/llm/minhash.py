@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,12 @@ BANDS, ROWS = 40, 6
 #: Share of equal coordinates at which two documents are compared in full.  Unrelated texts stay
 #: far below; a pair at 0.8 stays above by over twelve standard deviations.
 ALIKE = 0.4
+#: Share of equal coordinates with a bucket's smallest id at which a document needs no further ties
+#: there: whatever is 0.8 similar to it is then at least 0.5 similar to that id, and so tied to it too.
+SETTLED = 0.7
+#: Times that buckets are tied to their smallest id before what is left is compared pair by pair,
+#: and the documents in a block of those comparisons.
+TIE_ROUNDS, BLOCK_SKETCHES = 3, 1024
 #: Shingles and documents that one task compares with each other at once.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1 << 17, 512
 
@@ -100,7 +107,43 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
             left, right = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(len(batch), -1) for c in ("left", "right"))
-            yield batch.filter(pa.array((left == right).mean(axis=1) >= ALIKE)).select(["a", "b"])
+            share = (left == right).mean(axis=1)
+            found = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(share >= SETTLED)], ["a", "b", "settled"])
+            yield found.filter(pa.array(share >= ALIKE))
+
+
+def _alike_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in groups(batches, ["band", "low", "high"]):
+        ids = group.column("id").to_numpy()
+        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
+        roots = local_roots(np.stack([(sketches == own).mean(axis=1) >= ALIKE for own in sketches]))
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[roots])], ["a", "b"])
+
+
+def proposed_ties(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Ties ``(a, b)`` that bring alike documents of a bucket together.
+
+    ``members`` has ``id, band`` and ``sketches`` has ``id, sketch``.  Members are tied to the smallest
+    id of their bucket.  Those that are not close to it are tied to the smallest among themselves, and
+    so on; what a few such rounds leave is compared in full, block by block.
+    """
+    ties, rest = [], members
+    for _ in range(TIE_ROUNDS):
+        firsts = rest.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
+        inside = rest.join(firsts, "band").where("id <> first").select("band", F.col("id").alias("a"), F.col("first").alias("b"))
+        sketched = inside.select("a", "b").distinct().join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
+        found = stored(sketched.mapInArrow(_alike, "a long, b long, settled boolean"), "ties")
+        ties.append(found.select("a", "b"))
+        left = inside.join(found.where("settled"), ["a", "b"], "left_anti").select(F.col("a").alias("id"), "band")
+        shared = left.groupBy("band").agg(F.count("id").alias("n")).where("n > 1")
+        rest = stored(left.join(shared, "band").select("id", "band", "n"), "rest")
+        if rest.isEmpty():
+            return reduce(DataFrame.union, ties)
+    blocks = F.ceil(F.col("n") / BLOCK_SKETCHES).cast("int")
+    placed = rest.select("id", "band", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    keyed = placed.join(sketches, "id").select("band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "sketch")
+    keyed = keyed.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return reduce(DataFrame.union, [*ties, keyed.mapInArrow(_alike_in_blocks, "a long, b long")])
 
 
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -143,9 +186,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     as often as they came in.  A null id takes part in no link: it stays alone with a null
     component and is kept.
 
-    Texts with equal shingle sets are handled once.  Of each band's bucket every member is tied to
-    the smallest id only, so a bucket of any size makes no more rows than it has members.  Groups
-    that such ties form are compared in blocks on full sets: every block with itself and with the
+    Texts with equal shingle sets are handled once.  Members of each band's bucket are tied to
+    an alike one with a smaller id, not to all others.  Groups that such ties form are compared in blocks on full sets: every block with itself and with the
     first block, then documents that still stand apart with all blocks of their group.
     """
     source = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -155,11 +197,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = features.where("fingerprint is not null").groupBy("fingerprint").agg(F.min("id").alias("rep")).where("rep is not null")
     heads = stored(features.join(classes.select(F.col("rep").alias("id")), "id", "left_semi").select("id", "n_shingles", "sketch", "bands"), "heads")
     members = heads.select("id", F.explode("bands").alias("band"))
-    firsts = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    pairs = members.join(firsts, "band").where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    sketches = heads.select("id", "sketch")
-    sketched = pairs.join(sketches.toDF("a", "left"), "a").join(sketches.toDF("b", "right"), "b")
-    clusters = stored(connected_components(sketched.mapInArrow(_alike, "a long, b long")), "clusters")
+    clusters = stored(connected_components(proposed_ties(members, heads.select("id", "sketch"))), "clusters")
 
     sizes = clusters.join(heads.select("id", "n_shingles"), "id").groupBy("component").agg(
         F.greatest(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.ceil(F.count("id") / BLOCK_DOCUMENTS)).cast("int").alias("blocks")

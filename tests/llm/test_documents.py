@@ -65,6 +65,20 @@ def test_large_groups_are_compared_block_by_block(spark, monkeypatch, docs):
     assert sorted(near_duplicates(frame, like=Similarity(2, 80)).collect(), key=str) == whole
 
 
+@pytest.mark.parametrize("rounds", [1, 3])
+def test_alike_documents_meet_behind_an_unlike_smallest_id(spark, monkeypatch, rounds):
+    """Made-up sketches in one bucket whose smallest id is like none of the others."""
+    import driftline.llm.minhash as minhash
+
+    monkeypatch.setattr(minhash, "TIE_ROUNDS", rounds)
+    monkeypatch.setattr(minhash, "BLOCK_SKETCHES", 2)
+    kinds = {1: 0, 2: 1, 3: 2, 4: 1, 5: 2, 6: 3, 7: 4, 8: 5, 9: 5}
+    sketches = spark.createDataFrame([(i, bytearray([k] * 240)) for i, k in kinds.items()], "id long, sketch binary")
+    ties = minhash.proposed_ties(sketches.select("id", F.lit(7).cast("long").alias("band")), sketches)
+    found = {(r.id, r.component) for r in minhash.connected_components(ties).collect()}
+    assert found == {(2, 2), (4, 2), (3, 3), (5, 3), (8, 8), (9, 8)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_duplicates(none).count() == mixed(none).count() == scan_licences(none).count() == 0
