@@ -29,9 +29,12 @@ _MARKUP = re.compile(
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-#: Elements that hold no main text, and words in their class, id or role that say the same.
+#: Elements that hold no main text, and whole class names, ids and roles that say the same.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "iframe", "object", "head"}
 ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo", "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "footer", "sidebar", "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "share", "social", "related", "comment", "comments", "disqus", "complementary", "contentinfo"}
+ASIDE_NAMES |= {"site-header", "site-footer", "site-navigation", "main-header", "main-footer", "main-menu", "main-nav", "main-navigation", "main-sidebar", "nav-menu", "widget-area", "ad-banner", "ad-container", "ad-slot", "cookie-banner", "cookie-consent", "cookie-notice", "newsletter-signup", "share-buttons", "social-links", "social-share", "related-posts", "related-articles", "comment-list", "comments-area"}
+#: Elements around main text, whose names tell of the page's layout.
+FRAMES = {"html", "body", "main", "article"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -81,9 +84,9 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                 aside, article = close_from(i)
         open_.append((name, aside, article))
         counts[name] = counts.get(name, 0) + 1
-        named = {w for found in _NAMES.findall(mark[4]) for w in re.split(r"[\s_-]+", "".join(found).lower())}
-        aside = aside or (name in ASIDE and not (name == "header" and article)) or not ASIDE_NAMES.isdisjoint(named)
-        article = article or name in ("article", "main") or "main" in named
+        named = {w for found in _NAMES.findall(mark[4]) for w in "".join(found).lower().replace("_", "-").split()}
+        aside = aside or (name in ASIDE and not (name == "header" and article)) or (name not in FRAMES and not ASIDE_NAMES.isdisjoint(named))
+        article = article or name in ("article", "main") or any("main" in w.split("-") for w in named)
     if not aside:
         text.append(page[at:])
     end_block()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftline.llm.embedding_dedup import near_vectors
-from driftline.llm.main_text import main_text
+from driftline.llm.main_text import main_text, page_blocks
 from driftline.llm.vector_search import top_matches
 from driftline.llm.warc import page_of, read_archives, record_uri, write_archives
 
@@ -102,3 +102,10 @@ def test_passages_shared_by_a_host_are_dropped_outside_articles(spark):
     found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i].startswith(f"only{i} here") for i in range(3)) and found[10] == found[0]
     assert found[11] == found[12] == line
+
+
+def test_layout_names_do_not_hide_main_text():
+    """Made-up pages with class names that blog themes use."""
+    page = '<body class="home right-sidebar"><div class="site_header">menu</div><article class="post comments"><header class="entry-header">Title</header><p>Text</p><div class="x share">Share</div></article></body>'
+    assert page_blocks(page) == [("Title", True), ("Text", True)]
+    assert page_blocks('<body class="sidebar"><div class="no-sidebar">Text</div>') == [("Text", False)]
