@@ -28,14 +28,40 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: ``<<var;match=a|b c>>`` stands for one of the wordings given, ``<<var;words=0-20>>`` for so many words.
 TEMPLATES = {
     "mit-notice": "<<var;match=released|licensed|distributed|available>> under the <<beginOptional>>terms of the<<endOptional>> MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;match=this software|the software>> and associated documentation files (the <<var;words=1-2>>), to deal in the <<var;words=1-2>> without restriction",
+    "mit-text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;match=this software|the software>> and associated documentation files (the "
+        "<<var;words=1-2>>), to deal in the <<var;words=1-2>> without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+        "sublicense, and/or sell copies of the <<var;words=1-2>>, and to permit persons to whom the <<var;words=1-2>> is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial "
+        "portions of the <<var;words=1-2>>. THE <<var;words=1-2>> IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES "
+        "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND <<var;match=NONINFRINGEMENT|NON-INFRINGEMENT>>. IN NO EVENT SHALL <<var;words=1-20>> BE LIABLE FOR ANY CLAIM, "
+        "DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE <<var;words=1-2>> OR THE USE OR OTHER "
+        "DEALINGS IN THE <<var;words=1-2>>"
+    ),
     "apache-2.0": "licensed under the Apache License<<beginOptional>>,<<endOptional>> Version 2.0 <<beginOptional>>(the License)<<endOptional>>",
     "gpl-2.0": "<<var;match=licensed|released|distributed|redistribute it and or modify it>> under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License <<beginOptional>>as published by the Free Software Foundation either<<endOptional>> version 2",
     "gpl-3.0": "<<var;match=licensed|released|distributed|redistribute it and or modify it>> under <<beginOptional>>the terms of<<endOptional>> the GNU General Public License <<beginOptional>>as published by the Free Software Foundation either<<endOptional>> version 3",
     "cc-by-nc-4.0": "licensed under <<beginOptional>>a<<endOptional>> <<var;match=CC BY-NC|Creative Commons Attribution-NonCommercial>> 4.0 <<beginOptional>>International License<<endOptional>>",
     "cc-by-4.0": "licensed under <<beginOptional>>a<<endOptional>> <<var;match=CC BY|Creative Commons Attribution>> 4.0 <<beginOptional>>International License<<endOptional>>",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "isc": "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted",
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+        "<<beginOptional>><<var;match=1|a>><<endOptional>> Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. <<beginOptional>><<var;match=2|b>><<endOptional>> Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer in the documentation and/or other materials provided with the distribution. <<beginOptional>><<var;words=0-1>> <<var;match=Neither the name "
+        "of|Neither the names of|The name of|The names of>> <<var;words=1-30>> may <<var;match=be used|not be used>> to endorse or promote products derived from this software "
+        "without specific prior written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var;words=1-20>> AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT "
+        "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;words=1-20>> BE LIABLE FOR ANY DIRECT, "
+        "INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR "
+        "PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) "
+        "ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE"
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED AS IS AND <<var;words=1-20>> <<var;match=DISCLAIMS|DISCLAIM>> ALL "
+        "WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;words=1-20>> BE LIABLE FOR ANY SPECIAL, "
+        "DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER "
+        "TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE"
+    ),
     "mpl-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
 }
 

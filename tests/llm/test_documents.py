@@ -8,7 +8,7 @@ import pytest
 
 from driftline.llm import bpe
 from driftline.llm.language_model import score_texts
-from driftline.llm.licences import scan_licences
+from driftline.llm.licences import TEMPLATES, compile_template, matches, plain_words, scan_licences
 from driftline.llm.minhash import Similarity, near_duplicates
 from driftline.llm.mixing import mixed
 from driftline.llm.quality import fit_quality, score_quality
@@ -180,6 +180,18 @@ def test_licence_templates(spark):
     assert (found[1].notices[0].first, found[1].notices[0].last) == (1, 5)
 
 
+@pytest.mark.parametrize("label", ["mit-text", "bsd", "isc"])
+def test_full_licence_texts_are_compared_to_their_end(label):
+    """Licence texts from the templates, whole and with terms made up for this test."""
+    text = re.sub(r"<<(begin|end)Optional>>", "", TEMPLATES[label])
+    text = re.sub(r"<<var;match=([^|>]*)[^>]*>>", r"\1", text)
+    text = re.sub(r"<<var;words=[^>]*>>", "someone", text)
+    automaton, own = compile_template(TEMPLATES[label]), plain_words(text)
+    assert matches(automaton, own) == [(0, len(own) - 1)]
+    assert not matches(automaton, own[:60])
+    assert not matches(automaton, plain_words(re.sub("(?i)in no event", "Not for use by banks. In no event", text)))
+
+
 def test_quality_on_held_out_texts(spark):
     """Made-up prose against made-up junk with marks after each word."""
     rng = random.Random(5)
