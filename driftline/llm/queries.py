@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftline.llm import bpe
+from driftline.llm.collocations import collocations
 from driftline.llm.embedding_dedup import near_vectors
 from driftline.llm.language_model import score_texts
 from driftline.llm.licences import scan_licences
@@ -115,3 +116,8 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return main_text(table(spark, folder, "pages"))
+
+
+def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in each language of all documents."""
+    return collocations(table(spark, folder, "documents"))
