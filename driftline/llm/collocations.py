@@ -30,7 +30,7 @@ UNKNOWN = "und"
 #: Occurrences, or phrases, in one stored row.
 ROW_ITEMS = 1 << 16
 #: Distinct phrases counted in a task before it passes the counts on.
-TALLY_ITEMS = 2_000_000
+TALLY_ITEMS = 400_000
 #: Bits of the largest filter that is broadcast (64 MB), and bits for each frequent phrase below that.
 FILTER_BITS, BITS_EACH = 1 << 29, 16
 #: Bits in one value of Spark's bitmap functions.
