@@ -19,6 +19,7 @@ from driftline.llm.quality import QualityModel, fit_quality, score_quality
 from driftline.llm.storage import new_folder
 from driftline.llm.vector_search import top_matches
 from driftline.llm.warc import read_archives, write_archives
+from driftline.llm.word_bpe import encode_words
 
 #: Documents at or above this quality score count as good.
 GOOD = 0.7
@@ -121,3 +122,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def strong_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of two to four words in each language of all documents."""
     return collocations(table(spark, folder, "documents"))
+
+
+def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Word-level tokens of all documents: their count, and digests of the ids and of the text decoded from them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return encode_words(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ("n_tokens", "ids_sha256", "decoded_sha256")).drop("text")
