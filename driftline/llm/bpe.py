@@ -7,14 +7,11 @@ applied in order; a merge touches only its two neighbours, whose new pairs join
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 import os
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +20,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from driftline.llm.storage import widened
-from driftline.llm.tokens import slices
+from driftline.llm.token_columns import token_columns
 
 #: How a text is split before encoding: contractions, letters, numbers, other marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
-#: Bytes of text whose pieces are encoded together.
-BODY_BYTES = 8 << 20
-#: Distinct pieces remembered from one body to the next.
-KNOWN_PIECES = 200_000
-#: Rows that are decoded or hashed at once.
+#: Rows that are decoded at once.
 ROWS = 1000
 
 
@@ -153,68 +146,37 @@ def encode_pieces(merges: Merges, pieces: list[bytes]) -> tuple[np.ndarray, np.n
     return ids, bounds
 
 
-class Encoder:
-    """Encodes bodies of texts, remembering pieces it has met."""
+class ByteCoder:
+    """Splits, encodes and decodes texts by a rank file."""
 
     def __init__(self, merges: Merges) -> None:
         self.merges = merges
-        self.split = regex.compile(SPLIT)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = defaultdict(count().__next__)  # a new piece gets the next number
-        self.ids, self.starts, self.sizes = (np.zeros(0, np.int64) for _ in range(3))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_PIECES:
-            self.forget()
-        number, old = self.known.__getitem__, len(self.known)
-        places = [np.array(list(map(number, self.split.findall(text))), np.int64) for text in texts]
-        fresh = [p.encode() for p in islice(self.known, old, None)]
-        if fresh:
-            ids, bounds = encode_pieces(self.merges, fresh)
-            self.starts = np.concatenate([self.starts, bounds[:-1] + len(self.ids)])
-            self.sizes = np.concatenate([self.sizes, np.diff(bounds)])
-            self.ids = np.concatenate([self.ids, ids])
-        out = []
-        for place in places:
-            sizes = self.sizes[place]
-            ends = np.cumsum(sizes)
-            out.append(self.ids[np.repeat(self.starts[place] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
-
-
-def decode(merges: Merges, ids: np.ndarray) -> bytes:
-    return b"".join(map(merges.tokens.__getitem__, ids.tolist()))
-
-
-def _encoded(batches: Iterator[pa.RecordBatch], ranks: str, text: str) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(read_merges(SparkFiles.get(ranks)))
-    for batch in batches:
-        for part in slices(batch, text, BODY_BYTES):
-            found = encoder.encode([x or "" for x in part.column(text).to_pylist()])
-            sizes = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            flat = np.concatenate(found).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(pa.array(sizes), pa.array(flat))], [*part.schema.names, "token_ids"])
+        self.split = regex.compile(SPLIT).findall
+
+    def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return encode_pieces(self.merges, [p.encode() for p in pieces])
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.merges.tokens.__getitem__, ids.tolist()))
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], ranks: str, ids: str) -> Iterator[pa.RecordBatch]:
-    merges = read_merges(SparkFiles.get(ranks))
+    decode = ByteCoder(read_merges(SparkFiles.get(ranks))).decode
     for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, len(whole), ROWS)):
-        texts = [None if x is None else decode(merges, x.values.to_numpy()) if len(x) else b"" for x in batch.column(ids)]
+        texts = [None if x is None else decode(x.values.to_numpy()) if len(x) else b"" for x in batch.column(ids)]
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids``: the ids of the whole text, without special tokens.
+def encode_texts(docs: DataFrame, ranks_path: str, text_column: str = "text", kinds: tuple[str, ...] = ("token_ids",)) -> DataFrame:
+    """``docs`` with ``token_ids``, the ids of the whole text without special tokens, or other ``kinds`` derived from them.
 
     Null and empty texts get an empty list.  ``ranks_path`` is a file on the driver, which Spark
-    hands to the executors.  All other columns pass through.
+    hands to the executors.  All other columns pass through.  ``token_columns`` lists the kinds; what
+    is wanted of a text is best asked for at once, as one Python process then does it all.
     """
     docs.sparkSession.sparkContext.addFile(ranks_path)
     name = os.path.basename(ranks_path)
-    fields = docs.drop("token_ids")
-    return fields.mapInArrow(lambda b: _encoded(b, name, text_column), widened(fields, token_ids="array<int>"))
+    return token_columns(docs, lambda: ByteCoder(read_merges(SparkFiles.get(name))), kinds, text_column)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids") -> DataFrame:
@@ -223,25 +185,3 @@ def decode_ids(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids")
     name = os.path.basename(ranks_path)
     fields = rows.drop("decoded")
     return fields.mapInArrow(lambda b: _decoded(b, name, ids_column), widened(fields, decoded="binary"))
-
-
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (rows.slice(i, ROWS) for rows in batches for i in range(0, len(rows), ROWS)):
-        ids, texts = batch.column("token_ids"), batch.column("decoded")
-        whole = [x.values.to_numpy().astype("<u4") for x in ids]
-        columns = [
-            pa.array([len(x) for x in whole], pa.int64()),
-            pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in whole]),
-            pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in texts]),
-        ]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], [*batch.schema.names[:-2], "n_tokens", "ids_sha256", "decoded_sha256"])
-
-
-def token_digests(rows: DataFrame) -> DataFrame:
-    """Replace ``token_ids`` and ``decoded`` by their count and SHA-256 digests.
-
-    Ids are hashed as little-endian unsigned 32-bit integers.
-    """
-    kept = rows.drop("token_ids", "decoded")
-    schema = widened(kept, n_tokens="long", ids_sha256="string", decoded_sha256="string")
-    return rows.select(*kept.columns, "token_ids", "decoded").mapInArrow(_digests, schema)

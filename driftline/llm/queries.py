@@ -54,8 +54,8 @@ def ranks_file(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the bytes decoded from them."""
-    encoded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), ranks_file()).drop("text")
-    return bpe.token_digests(bpe.decode_ids(encoded, ranks_file())).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return bpe.encode_texts(docs, ranks_file(), kinds=("n_tokens", "ids_sha256", "decoded_sha256")).drop("text")
 
 
 def learned_quality(spark: SparkSession, folder: str) -> QualityModel:
