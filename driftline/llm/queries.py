@@ -11,6 +11,7 @@ from driftline.llm import bpe
 from driftline.llm.collocations import collocations
 from driftline.llm.embedding_dedup import near_vectors
 from driftline.llm.language_model import score_texts
+from driftline.llm.lexical_search import search_documents
 from driftline.llm.licences import scan_licences
 from driftline.llm.main_text import main_text
 from driftline.llm.minhash import Similarity, near_duplicates
@@ -128,3 +129,8 @@ def word_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Word-level tokens of all documents: their count, and digests of the ids and of the text decoded from them."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return encode_words(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), ("n_tokens", "ids_sha256", "decoded_sha256")).drop("text")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty best of all documents for every benchmark item, by weighted terms."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
