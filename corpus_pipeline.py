@@ -40,8 +40,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document in place of its text, with the size of the text decoded from them."""
-    rows = bpe.decode_ids(bpe.encode_texts(docs, ranks_file()).drop("text"), ranks_file())
-    return rows.select("doc_id", "lang", "source", "n_chars", "token_ids", F.size("token_ids").alias("n_tokens"), F.length("decoded").alias("n_bytes"))
+    return bpe.encode_texts(docs, ranks_file(), kinds=("token_ids", "n_tokens", "n_bytes")).drop("text")
 
 
 STAGES = [
