@@ -1,48 +1,66 @@
-"""Streaming ingestion into the price, indicator and article stores.
-
-Each job reads landed files as a stream and applies every micro-batch with ``foreachBatch``: the
-batch is folded into the store's mergeable form and the store is committed as a new snapshot tagged
-with the batch id.  The fold is idempotent and order-free (greatest or least by explicit ranks), so
-the final store does not depend on batch boundaries, replays or restarts; a batch id already
-committed is skipped.  The source checkpoint keeps the progress across stops and restarts, and
-late rows (months after their date) are merged like any other row: no watermark drops them.
+"""Streaming ingestion into the price, indicator, article and daily event stores.
+
+Each job reads landed files as a stream.  Prices, indicators and events are folded into stores kept
+in calendar parts: a micro-batch reads and rewrites only the months or days that it touches.  The
+fold is idempotent and order-free (greatest or least by explicit ranks), so the store does not
+depend on batch boundaries, replays or restarts; a batch id already committed is skipped.  Articles
+go through keyed state, which knows the first crawl of every link, so no batch reads the store.
+
+The source checkpoint keeps the progress across stops and restarts.  Late rows (months after their
+date) are merged like any other row: no watermark drops them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from driftline.functions.temporal import ntz_micros
 from driftline.operators import merge
 from driftline.plans.articles import extract_articles
 from driftline.session import checkpoint_dir
-from driftline.sources.stores import DatedTable, SnapshotTable
+from driftline.sources.stores import DatedTable, PartTable
 from driftline.sources.tables import read_stream_table
 
 
 class FoldingStore:
-    """A snapshot store updated by an idempotent fold of micro-batches."""
+    """A store in calendar parts, updated by an idempotent fold of micro-batches.
 
-    def __init__(self, spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.table = SnapshotTable(spark, path)
-        self.prepare = prepare
-        self.fold = fold
+    ``part`` gives the part of a prepared row, such as its month.  ``rollup`` may derive a second
+    store from the parts that changed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], DataFrame], part: Column,
+                 rollup: Callable[[DataFrame], DataFrame] | None = None):
+        self.table = PartTable(spark, f"{path}/rows")
+        self.rolled = PartTable(spark, f"{path}/rollup")
+        self.prepare, self.fold, self.part, self.rollup = prepare, fold, part, rollup
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.table.last_tag()
-        if done is not None and batch_id <= done:
-            return
-        incoming = self.prepare(batch)
-        current = self.table.read()
-        combined = incoming if current is None else current.unionByName(incoming)
-        self.table.commit(self.fold(combined), tag=batch_id)
+        if not _committed(self.table, batch_id):
+            incoming = self.prepare(batch).persist()
+            parts = [r.part for r in incoming.select(self.part.alias("part")).distinct().collect()]
+            current = self.table.read(parts)
+            folded = self.fold(incoming if current is None else current.unionByName(incoming))
+            self.table.replace(folded.withColumn("part", self.part), "part", parts, tag=batch_id)
+            incoming.unpersist()
+        if self.rollup and not _committed(self.rolled, batch_id):
+            parts = self.table.parts_of(batch_id)
+            rolled = self.rollup(self.table.read(parts)).withColumn("part", self.part) if parts else None
+            self.rolled.replace(rolled, "part", parts, tag=batch_id)
 
     def read(self) -> DataFrame | None:
-        return self.table.read()
+        return (self.rolled if self.rollup else self.table).read()
+
+
+def _committed(table: PartTable, batch_id: int) -> bool:
+    done = table.last()[1]
+    return done is not None and batch_id <= done
 
 
 def run_available(stream: DataFrame, store: FoldingStore | ArticleStore, progress_dir: str) -> None:
@@ -56,12 +74,12 @@ def _landed_with_source(batch: DataFrame) -> DataFrame:
 
 
 def price_store(spark: SparkSession, path: str) -> FoldingStore:
-    return FoldingStore(spark, path, lambda b: merge.price_winners(_landed_with_source(b)), merge.fold_price_winners)
+    return FoldingStore(spark, path, lambda b: merge.price_winners(_landed_with_source(b)), merge.fold_price_winners, F.date_format("date", "yyyy-MM"))
 
 
 def indicator_store(spark: SparkSession, path: str) -> FoldingStore:
     prepare = lambda b: merge.fold_indicator_ranks(merge.parse_indicator_rows(b).select(*merge.INDICATOR_KEY, "batch_id", "source_rank", "value", "fetched_at"))
-    return FoldingStore(spark, path, prepare, merge.fold_indicator_ranks)
+    return FoldingStore(spark, path, prepare, merge.fold_indicator_ranks, F.date_format("obs_date", "yyyy-MM"))
 
 
 def _first_crawl(rows: DataFrame) -> DataFrame:
@@ -69,8 +87,20 @@ def _first_crawl(rows: DataFrame) -> DataFrame:
     return best.select("url", "w.crawled_at", "w.page_id", "w.date", "w.title", "w.content")
 
 
+def earlier_crawls(url: tuple, pages: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest of a link's new pages, if no earlier one is known; the state keeps when and as what page it was crawled."""
+    best, row = state.get if state.exists else None, None
+    for part in pages:
+        for i, key in enumerate(zip(part["crawl_micros"].tolist(), part["page_id"].tolist())):
+            if best is None or key < tuple(best):
+                best, row = key, part.iloc[[i]]
+    if row is not None:
+        state.update(best)
+        yield row
+
+
 class ArticleStore:
-    """Articles partitioned by day; a micro-batch only adds links that are not stored yet.
+    """Articles partitioned by day, to which each micro-batch adds the links it saw first.
 
     Should a page arrive after a later crawl of its link, it is added too and readers take the first crawl.
     """
@@ -80,14 +110,8 @@ class ArticleStore:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         done, _ = self.table.last()
-        if done is not None and batch_id <= done:
-            return
-        incoming, stored = _first_crawl(extract_articles(batch)).alias("new"), self.table.read()
-        if stored is not None:
-            crawl = lambda side: F.struct(f"{side}.crawled_at", f"{side}.page_id")
-            known = F.col("new.url").eqNullSafe(F.col("old.url")) & (crawl("old") <= crawl("new"))
-            incoming = incoming.join(stored.select("url", "crawled_at", "page_id").alias("old"), known, "left_anti")
-        self.table.append(incoming, tag=batch_id)
+        if done is None or batch_id > done:
+            self.table.append(batch.drop("crawl_micros"), tag=batch_id)
 
     def read(self) -> DataFrame:
         return _first_crawl(self.table.read())
@@ -110,10 +134,40 @@ def stream_indicators(spark: SparkSession, source_root: str, store_path: str, pr
 def stream_articles(spark: SparkSession, source_root: str, store_path: str, progress_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the article store (one row per url, first crawl) current from crawled page files."""
     store = ArticleStore(spark, store_path)
-    run_available(read_stream_table(spark, source_root, "news_pages", max_files), store, progress_dir)
+    pages = extract_articles(read_stream_table(spark, source_root, "news_pages", max_files))
+    pages = pages.select("url", "crawled_at", "page_id", "date", "title", "content", ntz_micros("crawled_at").alias("crawl_micros"))
+    first = pages.groupBy("url").applyInPandasWithState(earlier_crawls, pages.schema, "crawl_micros long, page_id long", "append", GroupStateTimeout.NoTimeout)
+    run_available(first, store, progress_dir)
     return store.read().select("url", "date", "title", "content", "page_id")
 
 
+def valid_events(events: DataFrame) -> DataFrame:
+    """Events with a day and a type, folded to one row each with its earliest known value."""
+    value = F.when(~F.isnan("value"), F.col("value"))
+    rows = events.filter("ts IS NOT NULL AND event_type IS NOT NULL").select(
+        F.to_date("ts").alias("date"), "event_type", "event_id", F.when(value.isNotNull(), F.struct("ts", value.alias("value"))).alias("earliest")
+    )
+    return fold_events(rows)
+
+
+def fold_events(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("date", "event_type", "event_id").agg(F.min("earliest").alias("earliest"))
+
+
+def daily_events(rows: DataFrame) -> DataFrame:
+    """Distinct events and the first known value of every day and event type (equal times: smaller event id, then value)."""
+    first = F.min(F.when(F.col("earliest").isNotNull(), F.struct("earliest.ts", "event_id", "earliest.value")))
+    return rows.groupBy("date", "event_type").agg(F.count("event_id").alias("events"), first["value"].alias("value"))
+
+
+def stream_events(spark: SparkSession, source_root: str, store_path: str, progress_dir: str, max_files: int | None = None) -> DataFrame:
+    """Keep the daily roll-up of events current; late events correct the days they belong to."""
+    store = FoldingStore(spark, store_path, valid_events, fold_events, F.date_format("date", "yyyy-MM-dd"), daily_events)
+    run_available(read_stream_table(spark, source_root, "events", max_files), store, progress_dir)
+    rolled = store.read()
+    return spark.createDataFrame([], "date date, event_type string, events bigint, value double") if rolled is None else rolled
+
+
 def _run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     base = f"{checkpoint_dir(spark).rstrip('/')}/driftline/{name}/{uuid.uuid4().hex}"
     return f"{base}/store", f"{base}/progress"
@@ -135,3 +189,14 @@ def article_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Article store built by streaming every crawled page."""
     store, progress = _run_dirs(spark, "article_stream")
     return stream_articles(spark, root, store, progress)
+
+
+def event_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Events and first value per day and event type, built by streaming every landed event."""
+    store, progress = _run_dirs(spark, "event_stream")
+    return stream_events(spark, root, store, progress)
+
+
+DAILY_EVENTS_SQL = """SELECT CAST(ts AS DATE) AS date, event_type, count(DISTINCT event_id) AS events,
+  first(value ORDER BY ts, event_id, value) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS value
+FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL GROUP BY ALL"""

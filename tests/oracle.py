@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["markets", "market_prices", "indicator_obs", "indicator_catalog", "forecasts", "direction_calls", "news_pages", "crawl_runs"]
+TABLES = ["markets", "market_prices", "indicator_obs", "indicator_catalog", "forecasts", "direction_calls", "news_pages", "crawl_runs", "events"]
 
 
 def data_dir(sf: str) -> str:

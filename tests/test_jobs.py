@@ -13,9 +13,10 @@ def test_refresh_writes_snapshot_and_log(spark, scratch_dir):
     assert rows == stores.prices.read().count() and first <= last
     log = stores.log.read().collect()
     assert [(r.crawl_type, r.status) for r in log] == [("run_crawling", "success")]
-    # Quarantined rows never reach the store.
+    assert rows == prices.merged_prices(spark, root).count()
+    # Quarantined rows never reach the validated store.
     bad = stores.quarantine.read().filter(F.col("reason") == "negative").select("market_id", F.to_date("price_ts").alias("date"), "value")
-    assert bad.join(stores.prices.read(), on=["market_id", "date"]).filter(F.col("volume_incoming") == F.col("value")).count() == 0
+    assert bad.join(stores.validated.read(), on=["market_id", "date"]).filter(F.col("volume_incoming") == F.col("value")).count() == 0
 
 
 def test_failed_job_keeps_old_store(spark, scratch_dir):
@@ -61,3 +62,21 @@ def test_crawls_add_new_days_once(spark, scratch_dir):
     assert sorted(r.url for r in stores.articles.read().collect()) == ["u1", "u2", "u3"]
     assert str(stores.articles.last()[1]) == "2024-03-03"
     assert stores.log.read().count() == 3
+
+
+def test_failed_training_is_logged(spark, scratch_dir):
+    stores = jobs.Stores(spark, scratch_dir)
+    with pytest.raises(Exception):
+        jobs.train_and_store_levels(spark, f"{scratch_dir}/missing", stores)
+    assert [(r.crawl_type, r.status) for r in stores.log.read().collect()] == [("predict_level", "failed")]
+
+
+def test_direction_calls_are_replaced_by_key(spark, scratch_dir, monkeypatch):
+    """Calls made up for this test: the second run changes one market's call and fails for one horizon."""
+    schema = "market_id long, horizon int, base_date string, probability double, error string"
+    runs = iter([[(1, 10, "2024-01-01", 0.2, None), (2, 10, "2024-01-01", 0.3, None)], [(1, 10, "2024-01-01", 0.9, None), (1, 30, "2024-01-01", None, "failed")]])
+    made_up = lambda *args, **kwargs: spark.createDataFrame(next(runs), schema).withColumn("base_date", F.to_date("base_date"))
+    monkeypatch.setattr(jobs.direction, "forecast_directions", made_up)
+    stores = jobs.Stores(spark, scratch_dir)
+    assert [jobs.store_direction_calls(spark, scratch_dir, stores)[0] for _ in range(2)] == [2, 2]
+    assert {(r.market_id, r.horizon, r.probability) for r in stores.directions.read().collect()} == {(1, 10, 0.9), (2, 10, 0.3)}
