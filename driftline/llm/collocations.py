@@ -27,8 +27,10 @@ from driftline.llm.tokens import Words, mix, slices, words
 
 #: Language of texts that name none.
 UNKNOWN = "und"
-#: Occurrences, or phrases, in one stored row.
-ROW_ITEMS = 1 << 16
+#: Occurrences in one stored row.  Spark hands thousands of rows to Python at once, so they are short.
+ROW_ITEMS = 512
+#: Stored rows, and counted phrases, that are handled at once.
+ROWS_AT_ONCE, PHRASES_AT_ONCE = 1000, 1 << 16
 #: Distinct phrases counted in a task before it passes the counts on.
 TALLY_ITEMS = 400_000
 #: Bits of the largest filter that is broadcast (64 MB), and bits for each frequent phrase below that.
@@ -135,24 +137,20 @@ def _joined(relation: Occurrences) -> Occurrences:
 
 
 def _read_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
-    for batch in batches:
-        for steps, phrases in zip(batch.column("steps"), batch.column("phrases")):
-            yield Occurrences(np.cumsum(steps.values.to_numpy(), dtype=np.int64), phrases.values.to_numpy())
+    for part in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE)):
+        steps, phrases = (part.column(c).flatten().to_numpy() for c in ("steps", "phrases"))
+        yield Occurrences(np.cumsum(steps, dtype=np.int64), phrases)
 
 
-def _relation_rows(relation: Occurrences) -> Iterator[pa.RecordBatch]:
+def _relation_rows(relation: Occurrences) -> pa.RecordBatch:
     """Stored form: phrases in order of place, with the step from the place before (2 for any gap).
 
     A row goes on to the end of its piece, so that no phrase is cut.
     """
     steps = np.minimum(np.diff(relation.places, prepend=-2), 2).astype(np.int8)
-    gaps = np.flatnonzero(steps == 2)
-    start = 0
-    while start < len(steps):
-        following = np.searchsorted(gaps, start + ROW_ITEMS)
-        stop = int(gaps[following]) if following < len(gaps) else len(steps)
-        yield pa.record_batch({"steps": pa.array([steps[start:stop]], pa.list_(pa.int8())), "phrases": pa.array([relation.phrases[start:stop]], pa.list_(pa.int64()))})
-        start = stop
+    gaps = np.append(np.flatnonzero(steps == 2), len(steps))
+    cuts = np.unique(gaps[np.searchsorted(gaps, np.arange(0, len(steps) + ROW_ITEMS, ROW_ITEMS).clip(max=len(steps)))]).astype(np.int32)
+    return pa.record_batch({"steps": pa.ListArray.from_arrays(cuts, steps), "phrases": pa.ListArray.from_arrays(cuts, relation.phrases)})
 
 
 class _Tally:
@@ -183,8 +181,8 @@ class _Tally:
     def rows(self) -> Iterator[pa.RecordBatch]:
         if self.held:
             self._settle()
-            for i in range(0, self.held, ROW_ITEMS):
-                yield pa.record_batch({"phrase": self.phrases[0][i : i + ROW_ITEMS], "a": self.counts[0][i : i + ROW_ITEMS]})
+            for i in range(0, self.held, PHRASES_AT_ONCE):
+                yield pa.record_batch({"phrase": self.phrases[0][i : i + PHRASES_AT_ONCE], "a": self.counts[0][i : i + PHRASES_AT_ONCE]})
         self.__init__()
 
 
@@ -241,8 +239,7 @@ def _frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
         for found in _word_occurrences(batches):
             at = np.flatnonzero(known.value.passes(found.phrases))
             kept = Occurrences(found.places[at], found.phrases[at])
-            for row in _relation_rows(kept):
-                yield _with_nulls(row, _WORD_ROWS)
+            yield _with_nulls(_relation_rows(kept), _WORD_ROWS)
             yield _with_nulls(found.described(at[seen.first(kept.phrases)]), _WORD_ROWS)
 
     rows = stored(docs.mapInArrow(keep, f"{RELATION}, phrase bigint, lang string, word string"), "occurrences-1")
@@ -268,8 +265,7 @@ def _longer_phrases(relation: DataFrame, shorter: DataFrame, least: int, length:
         for found in _read_relation(batches):
             longer = _joined(found)
             kept = longer.where(known.value.passes(longer.phrases))
-            for row in _relation_rows(kept):
-                yield _with_nulls(row, _PHRASE_ROWS)
+            yield _with_nulls(_relation_rows(kept), _PHRASE_ROWS)
             new = kept.where(seen.first(kept.phrases))
             yield _with_nulls(pa.record_batch({"phrase": new.phrases, "head": new.heads, "tail": new.tails}), _PHRASE_ROWS)
 

@@ -59,7 +59,7 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     wanted = by_counting(rows, 5, 40)
     assert {len(r[2].split()) for r in wanted} >= {2, 3, 4}
     assert collected(collocations(frame, least=5, kept=40)) == wanted
-    for name, small in {"ROW_ITEMS": 7, "TALLY_ITEMS": 10, "FILTER_BITS": mined.PAGE_BITS, "BITS_EACH": 1}.items():
+    for name, small in {"ROW_ITEMS": 7, "ROWS_AT_ONCE": 3, "PHRASES_AT_ONCE": 5, "TALLY_ITEMS": 10, "FILTER_BITS": mined.PAGE_BITS, "BITS_EACH": 1}.items():
         monkeypatch.setattr(mined, name, small)
     assert collected(collocations(frame, least=5, kept=40)) == wanted
 
