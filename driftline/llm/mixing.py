@@ -78,10 +78,12 @@ def mixed(docs: DataFrame, id_column: str = "doc_id", source_column: str = "sour
         F.max(F.when(F.col("middle") <= F.col("rest"), F.col("order"))).alias("cut_order")
     )
     plan = stored(plan.join(last, "key", "left").select(
-        F.col("key").alias("_key"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "epochs", "ranges", "cut_range", "cut_order"), "plan")
-
-    at = _range(order, F.col("ranges"))
-    extra = (at < F.col("cut_range")) | ((at == F.col("cut_range")) & (order <= F.col("cut_order")))
-    return docs.withColumn("_key", _key(F.col(source_column))).join(plan, "_key").withColumn(
-        "mix_copies", (F.col("epochs") + F.when(extra, 1).otherwise(0)).cast("long")
-    ).drop("_key", "epochs", "ranges", "cut_range", "cut_order")
+        F.col("key").alias("_mix_key"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
+        F.struct("epochs", "ranges", "cut_range", "cut_order").alias("_mix_plan")), "plan")
+
+    at = _range(order, F.col("_mix_plan.ranges"))
+    extra = (at < F.col("_mix_plan.cut_range")) | ((at == F.col("_mix_plan.cut_range")) & (order <= F.col("_mix_plan.cut_order")))
+    docs = docs.drop("mix_source_size", "mix_target", "mix_copies")
+    return docs.withColumn("_mix_key", _key(F.col(source_column))).join(plan, "_mix_key").withColumn(
+        "mix_copies", (F.col("_mix_plan.epochs") + F.when(extra, 1).otherwise(0)).cast("long")
+    ).drop("_mix_key", "_mix_plan")

@@ -43,7 +43,10 @@ def raw_counts(texts: pa.Array) -> np.ndarray:
     if len(found.data) > 2:
         kinds = _CLASS[found.data]
         triple = (mix((kinds[:-2] << np.uint64(16)) | (kinds[1:-1] << np.uint64(8)) | kinds[2:]) % np.uint64(SHAPES)).astype(np.int64)
-        row = np.searchsorted(found.offsets, np.arange(len(triple)), "right") - 1
+        start = np.arange(len(triple))
+        row = np.searchsorted(found.offsets, start, "right") - 1
+        inside = start + 2 < found.offsets[row + 1]  # a triple ends in the text it begins in
+        row, triple = row[inside], triple[inside]
         out[:, :SHAPES] = np.bincount(row * SHAPES + triple, minlength=n * SHAPES).reshape(n, SHAPES)
     term = (found.hashes % np.uint64(TERMS)).astype(np.int64)
     rows = found.rows

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from driftline.llm import bpe
@@ -11,7 +12,7 @@ from driftline.llm.language_model import score_texts
 from driftline.llm.licences import TEMPLATES, compile_template, matches, plain_words, scan_licences
 from driftline.llm.minhash import Similarity, near_duplicates
 from driftline.llm.mixing import mixed
-from driftline.llm.quality import fit_quality, score_quality
+from driftline.llm.quality import fit_quality, raw_counts, score_quality
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, source string, size int"
@@ -87,6 +88,8 @@ def test_empty_table(spark):
 
 def test_mix_meets_targets_and_repeats(docs):
     frame, rows = docs
+    clashing = ["epochs", "ranges", "cut_range", "key", "range", "order", "mix_copies"]
+    assert mixed(frame.withColumns({c: F.lit("kept") for c in clashing})).where(" and ".join(f"{c} = 'kept'" for c in clashing[:-1])).count() == len(rows)
     found = mixed(frame).collect()
     assert len(found) == len(rows)
     assert sorted(map(str, found)) == sorted(map(str, mixed(frame.repartition(7)).collect()))
@@ -205,5 +208,8 @@ def test_quality_on_held_out_texts(spark):
     scores = {r.doc_id: r.quality_score for r in score_quality(frame, model).collect()}
     assert all((scores[i] >= 0.7) == bool(label) for i, _, _, label in rows if i >= 200)
     assert all(0 <= scores[i] <= 1 for i in (900, 901, 902))
+    texts = [r.text for r in frame.where("text is not null").orderBy("doc_id").limit(40).collect()] + ["ok", "", "a", "ok"]
+    alone = np.concatenate([raw_counts(pa.array([t])) for t in texts])
+    assert (raw_counts(pa.array(texts)) == alone).all() and (raw_counts(pa.array(texts[::-1]))[::-1] == alone).all()
     empty = fit_quality(frame.select(F.col("doc_id").alias("id"), "text"), known.limit(0))
     assert score_quality(frame, empty).count() == frame.count()
