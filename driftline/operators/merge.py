@@ -27,9 +27,25 @@ def source_priority(source: Column) -> Column:
     return expr
 
 
-def landed_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Landed rows with a calendar ``date`` and NaN measures turned into NULL."""
+def merge_sources(frames: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One row per key that occurs in any of ``frames``, with the columns of all of them.
+
+    Each column has the first non-NULL value in the order of the frames, or NULL.  Frames may lack
+    columns or bring new ones; each has one row per key at most.
+    """
+    key = list(key)
+    both = frames[0].withColumn("_source", F.lit(0))
+    for order, frame in enumerate(frames[1:], start=1):
+        both = both.unionByName(frame.withColumn("_source", F.lit(order)), allowMissingColumns=True)
+    columns = [c for c in both.columns if c not in {*key, "_source"}]
+    first = [F.min_by(c, F.when(F.col(c).isNotNull(), F.col("_source"))).alias(c) for c in columns]
+    return both.groupBy(*key).agg(*first) if first else both.select(*key).distinct()
+
+
+def landed_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()) -> DataFrame:
+    """Landed rows with a calendar ``date`` and NaN measures turned into NULL; columns ``by`` are kept."""
     return market_prices.select(
+        *by,
         "market_id",
         F.to_date("price_ts").alias("date"),
         "source",
@@ -38,8 +54,8 @@ def landed_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASUR
     )
 
 
-def merge_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Collapse landed price rows to one row per (market_id, date).
+def merge_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASURES, by: Sequence[str] = ()) -> DataFrame:
+    """Collapse landed price rows to one row per (market_id, date), or per value of ``by`` and these.
 
     Per measure the non-NULL value of the latest-ingested row wins; equal ingestion times go to
     manual, then crawl, then backup, then the larger value.  A newer NULL never erases a value.
@@ -50,11 +66,12 @@ def merge_price_rows(market_prices: DataFrame, measures: Sequence[str] = MEASURE
     with the greatest packed (ingestion micros, source priority) rank.  Both run on the same
     partitioning, so landed rows are shuffled once.
     """
-    rows = landed_price_rows(market_prices, measures).withColumn("prio", source_priority(F.col("source")))
-    rows = rows.repartition(*PRICE_KEY)
-    folded = rows.groupBy(*PRICE_KEY, "ingested_at", "prio").agg(*[F.max(m).alias(m) for m in measures])
+    key = [*by, *PRICE_KEY]
+    rows = landed_price_rows(market_prices, measures, by).withColumn("prio", source_priority(F.col("source")))
+    rows = rows.repartition(*key)
+    folded = rows.groupBy(*key, "ingested_at", "prio").agg(*[F.max(m).alias(m) for m in measures])
     ranked = folded.withColumn("rank", ntz_micros("ingested_at") * 4 + F.col("prio"))
-    return ranked.groupBy(*PRICE_KEY).agg(
+    return ranked.groupBy(*key).agg(
         *[F.max_by(m, F.when(F.col(m).isNotNull(), F.col("rank"))).alias(m) for m in measures],
         F.max("ingested_at").alias("updated_at"),
     )
