@@ -31,6 +31,8 @@ UNKNOWN = "und"
 ROW_ITEMS = 512
 #: Stored rows, and counted phrases, that are handled at once.
 ROWS_AT_ONCE, PHRASES_AT_ONCE = 1000, 1 << 16
+#: Bytes of text that are split into words at once.
+TEXT_BYTES = 1 << 19
 #: Distinct phrases counted in a task before it passes the counts on.
 TALLY_ITEMS = 400_000
 #: Bits of the largest filter that is broadcast (64 MB), and bits for each frequent phrase below that.
@@ -118,7 +120,7 @@ class TextWords(Occurrences):
 
 def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[TextWords]:
     """All words, some texts at a time."""
-    for part in (part for batch in batches for part in slices(batch, "text")):
+    for part in (part for batch in batches for part in slices(batch, "text", TEXT_BYTES)):
         languages = part.column("lang")
         found = words(part.column("text"), SEPARATORS)
         rows = found.rows
@@ -214,7 +216,9 @@ _PHRASE_ROWS = pa.schema([*_LISTS, ("phrase", pa.int64()), ("head", pa.int64()),
 
 
 def _frequent(counted: DataFrame, least: int, length: int) -> DataFrame:
-    return stored(counted.groupBy("phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least), f"frequent-{length}")
+    # tasks have summed their counts already: rows are dealt out as they are, without a hash table before the shuffle
+    summed = counted.repartition("phrase").groupBy("phrase").agg(F.sum("a").alias("a"))
+    return stored(summed.where(F.col("a") >= least), f"frequent-{length}")
 
 
 def _frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -228,7 +232,7 @@ def _frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
         yield from (_with_nulls(rows, _COUNTS) for rows in tally.rows())
         yield _with_nulls(pa.record_batch({"lang": pa.array(languages.keys(), pa.string()), "a": pa.array(languages.values(), pa.int64())}), _COUNTS)
 
-    counted = docs.mapInArrow(count, "phrase bigint, lang string, a bigint").groupBy("phrase", "lang").agg(F.sum("a").alias("a"))
+    counted = docs.mapInArrow(count, "phrase bigint, lang string, a bigint").repartition("phrase", "lang").groupBy("phrase", "lang").agg(F.sum("a").alias("a"))
     counted = stored(counted.where(F.col("phrase").isNull() | (F.col("a") >= least)), "frequent-1")
     sizes = counted.where("phrase is null").select("lang", F.col("a").alias("n"))
     counts = counted.where("phrase is not null").select("phrase", "a")
