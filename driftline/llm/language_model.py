@@ -4,10 +4,11 @@ Maximum-likelihood estimates of order 0 to 2 are mixed with weights that depend
 context was seen.  The weights are learned by expectation-maximisation: counts of one part of the
 training texts predict the counts of a part held out from them.  The final counts cover both.
 
-Words at or above a fixed relative frequency are predicted one by one.  All rarer words together are
-one class in the bigrams; within it a word is predicted by its own count.  Frequent words and
-bigrams are broadcast, which their frequency bounds at ``1 / LEAST_SHARE`` entries each.  Everything
-rarer is counted and looked up in hash shards, so tables of any size fit and no word is hot.
+Every word has bigrams of its own.  Words at or above a fixed share of all tokens, and their frequent
+bigrams, are broadcast, which the share bounds at ``1 / LEAST_SHARE`` entries each; their other bigrams
+are counted and looked up in hash shards.  A place where either word is rarer becomes a row, and
+windows over such rows count the rare word and the pair.  No rare word fills more than a small share
+of a task, and the least share affects speed only, never a score.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.storage import stored
@@ -45,8 +46,8 @@ class Frequent:
     totals: np.ndarray  # by class
     fitted: np.ndarray  # by class, without the held-out part
     tokens: int
+    fitted_tokens: int
     types: int
-    rare_types: int
 
     def classes(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
@@ -56,10 +57,6 @@ class Frequent:
         """log10 of the smoothed unigram probability."""
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.types + 1)))
 
-    def within_rare(self, counts: np.ndarray) -> np.ndarray:
-        """log10 of a rare or unseen word's probability within the class of rare words."""
-        return np.log10((counts + 0.5) / (self.totals[0] + 0.5 * (self.rare_types + 1)))
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -70,12 +67,14 @@ class Mixture:
     pairs: np.ndarray
     counts: np.ndarray
 
-    def log10(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 P(class | context class) for pairs seen ``counts`` times."""
-        totals, context = self.words.totals, pairs >> 32
-        weight = self.weights[bucket(totals[context])]
-        seen = counts / np.maximum(totals[context], 1)
-        return np.log10(weight[:, 0] / len(totals) + weight[:, 1] * totals[pairs & 0xFFFFFFFF] / max(self.words.tokens, 1) + weight[:, 2] * seen)
+    def log10(self, context: np.ndarray, own: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """log10 P(word | word before it), from how often the word before, the word and the pair were seen."""
+        weight = self.weights[bucket(context)]
+        return np.log10(weight[:, 0] / (self.words.types + 1) + weight[:, 1] * own / max(self.words.tokens, 1) + weight[:, 2] * pair / np.maximum(context, 1))
+
+    def log10_of(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The same for pairs of classes seen ``counts`` times."""
+        return self.log10(self.words.totals[pairs >> 32], self.words.totals[pairs & 0xFFFFFFFF], counts)
 
 
 def bucket(counts: np.ndarray) -> np.ndarray:
@@ -102,6 +101,10 @@ def class_pairs(known: Frequent, hashes: np.ndarray, first: np.ndarray) -> np.nd
     return before << 32 | own
 
 
+def both_frequent(pairs: np.ndarray) -> np.ndarray:
+    return (pairs >> 32 > 0) & (pairs & 0xFFFFFFFF > 0)
+
+
 def summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order with the sums of their counts."""
     order = np.argsort(keys, kind="stable")
@@ -134,7 +137,7 @@ def _column(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarr
 
 
 def count_table(training: DataFrame, shards: int, known: Frequent | None = None) -> DataFrame:
-    """Counts of all tokens, or of class pairs if ``known`` is given, in ``SHARD_PARTS`` rows per shard."""
+    """Counts of all tokens, or of pairs of frequent words if ``known`` is given, in ``SHARD_PARTS`` rows per shard."""
     shared = training.sparkSession.sparkContext.broadcast(known)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,6 +147,8 @@ def count_table(training: DataFrame, shards: int, known: Frequent | None = None)
                 hashes, rows, first = closed(part.column("text"))
                 keys = hashes.view(np.int64) if shared.value is None else class_pairs(shared.value, hashes, first)
                 held = part.column("held").to_numpy(zero_copy_only=False)[rows].astype(np.int64)
+                if shared.value is not None:
+                    keys, held = keys[both_frequent(keys)], held[both_frequent(keys)]
                 parts.append(summed(keys, 1 - held, held))
                 if sum(len(p[0]) for p in parts) > HELD_KEYS:
                     parts = [summed(*map(np.concatenate, zip(*parts)))]
@@ -186,11 +191,59 @@ def frequent_words(table: DataFrame) -> Frequent:
         keys, own, rest = np.array([END]).view(np.int64), np.zeros(1, np.int64), np.zeros(1, np.int64)
     order = np.argsort(keys.view(np.uint64))
     keys, own, rest = keys[order], own[order], rest[order]
-    total = np.concatenate([[fitted + held - (own + rest).sum()], own + rest])
-    return Frequent(keys.view(np.uint64), total, np.concatenate([[fitted - own.sum()], own]), fitted + held, types, max(types - len(keys), 0))
+    return Frequent(keys.view(np.uint64), np.concatenate([[0], own + rest]), np.concatenate([[0], own]), fitted + held, fitted, types)
 
 
-def learn_weights(pairs: DataFrame, known: Frequent, rounds: int = 60) -> np.ndarray:
+def rare_places(source: DataFrame, known: Frequent, shards: int) -> DataFrame:
+    """A row for every place in ``source`` where the word or the one before it is rare.
+
+    Columns: ``id``, ``part`` (0: not learned from, 1: fitted, 2: held out), ``before`` and ``own`` (class
+    of a frequent word, or a negative hash), and how often the rare words and the pair occur in the
+    training texts (``own_n``, ``before_n``, ``pair_n``) and in their fitted part (``own_f``, ...).
+    """
+    shared = source.sparkSession.sparkContext.broadcast(known)
+    names = ["id", "part", "before", "own"]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes, rows, first = closed(part.column("text"))
+                pairs = class_pairs(shared.value, hashes, first)
+                marked = (hashes | np.uint64(1 << 63)).view(np.int64)
+                before = np.where(pairs >> 32 > 0, pairs >> 32, np.concatenate([marked[:1], marked[:-1]]))
+                own = np.where(pairs & 0xFFFFFFFF > 0, pairs & 0xFFFFFFFF, marked)
+                at = np.flatnonzero(~both_frequent(pairs))
+                row = pa.array(rows[at])
+                yield pa.RecordBatch.from_arrays([part.column("id").take(row), part.column("part").take(row), pa.array(before[at]), pa.array(own[at])], names)
+
+    found = source.select("id", "part", "text").mapInArrow(places, "id long, part int, before long, own long")
+    # All places of a rare word meet in one task: those where it stands and those before a frequent word.
+    found = found.withColumn("word", F.when(F.col("own") < 0, F.col("own")).otherwise(F.col("before"))).repartition(shards, "word")
+    by_word, by_pair = Window.partitionBy("word"), Window.partitionBy("word", "before", "own")
+    learned, fitted, stands = F.col("part") > 0, F.col("part") == 1, F.col("own") == F.col("word")
+    counted = found.withColumns({"pair_n": F.count_if(learned).over(by_pair), "pair_f": F.count_if(fitted).over(by_pair)})
+    counted = counted.withColumns({"word_n": F.count_if(learned & stands).over(by_word), "word_f": F.count_if(fitted & stands).over(by_word)})
+    counted = stored(counted, "places")
+
+    own = F.col("own") < 0
+    single = counted.where("own >= 0 or before >= 0").select(
+        *names, *[F.when(own, F.col(f"word_{c}")).alias(f"own_{c}") for c in "nf"], *[F.when(~own, F.col(f"word_{c}")).alias(f"before_{c}") for c in "nf"], "pair_n", "pair_f"
+    )
+    words_ = counted.where(own).groupBy(F.col("own").alias("before")).agg(F.first("word_n").alias("before_n"), F.first("word_f").alias("before_f"))
+    double = counted.where("own < 0 and before < 0").withColumnsRenamed({"word_n": "own_n", "word_f": "own_f"}).join(words_, "before")
+    return single.unionByName(double.select(single.columns))
+
+
+def _seen(batch: pa.RecordBatch, totals: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of the word before, the word and the pair at every place; ``totals`` has those of frequent words."""
+    counts = []
+    for word in ("before", "own"):
+        code, rare = batch.column(word).to_numpy(), batch.column(f"{word}_{kind}").fill_null(0).to_numpy()
+        counts.append(np.where(code < 0, rare, totals[np.maximum(code, 0)]))
+    return *counts, batch.column(f"pair_{kind}").to_numpy()
+
+
+def learn_weights(pairs: DataFrame, places: DataFrame, known: Frequent, rounds: int = 60) -> np.ndarray:
     """Mixture weights by context bucket: expectation-maximisation on the held-out counts.
 
     Held-out pairs with alike probabilities (to an eighth of a power of two) are summed first, so
@@ -199,22 +252,30 @@ def learn_weights(pairs: DataFrame, known: Frequent, rounds: int = 60) -> np.nda
     shared = pairs.sparkSession.sparkContext.broadcast(known)
     names = ["bucket", "second", "first", "held"]
 
-    def levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_ = shared.value
+    def level(context: np.ndarray, own: np.ndarray, pair: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
+        with np.errstate(divide="ignore", invalid="ignore"):
+            second = np.where(pair > 0, np.rint(8 * np.log2(pair / context)), -999).astype(np.int64)
+            first = np.where(own > 0, np.rint(8 * np.log2(own / shared.value.fitted_tokens)), -999).astype(np.int64)
+        code, total = summed((bucket(context).astype(np.int64) * 2048 - second) * 2048 - first, held)
+        columns = [code // 2048 // 2048, -(code // 2048 % 2048), -(code % 2048), total]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    def of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted_words = shared.value.fitted
         for batch in batches:
             keys, fitted, held = (_column(batch, c, np.int64) for c in _COUNT_NAMES[1:])
             keys, fitted, held = keys[held > 0], fitted[held > 0], held[held > 0]
-            context, own = words_.fitted[keys >> 32], words_.fitted[keys & 0xFFFFFFFF]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                second = np.where(fitted > 0, np.rint(8 * np.log2(fitted / context)), -999).astype(np.int64)
-                first = np.where(own > 0, np.rint(8 * np.log2(own / words_.fitted.sum())), -999).astype(np.int64)
-            code, total = summed((bucket(context).astype(np.int64) * 2048 - second) * 2048 - first, held)
-            columns = [code // 2048 // 2048, -(code // 2048 % 2048), -(code % 2048), total]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-
-    found = pairs.mapInArrow(levels, "bucket long, second long, first long, held long").groupBy(names[:3]).agg(F.sum("held").alias("held")).toArrow().sort_by([(n, "ascending") for n in names[:3]])
+            yield level(fitted_words[keys >> 32], fitted_words[keys & 0xFFFFFFFF], fitted, held)
+
+    def of_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield level(*_seen(batch, shared.value.fitted, "f"), np.ones(len(batch), np.int64))
+
+    schema = "bucket long, second long, first long, held long"
+    levels = pairs.mapInArrow(of_pairs, schema).union(places.where("part = 2").mapInArrow(of_places, schema))
+    found = levels.groupBy(names[:3]).agg(F.sum("held").alias("held")).toArrow().sort_by([(n, "ascending") for n in names[:3]])
     at, second, first, held = (found.column(n).to_numpy() for n in names)
-    chance = np.stack([np.full(len(at), 1 / len(known.totals)), np.where(first > -999, 2.0 ** (first / 8), 0), np.where(second > -999, 2.0 ** (second / 8), 0)], axis=1)
+    chance = np.stack([np.full(len(at), 1 / (known.types + 1)), np.where(first > -999, 2.0 ** (first / 8), 0), np.where(second > -999, 2.0 ** (second / 8), 0)], axis=1)
     weights = np.full((65, 3), 1 / 3)
     for _ in range(rounds):
         share = weights[at] * chance
@@ -235,20 +296,23 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(LEAST_SHARDS, -(-size // SHARD_BYTES))
-    learned = source.where("training").withColumn("held", F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_PARTS)) == 0)
+    held = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT_PARTS)) == 0
+    source = source.withColumn("part", F.when(~F.col("training"), 0).when(held, 2).otherwise(1))
+    learned = source.where("training").withColumn("held", F.col("part") == 2)
     unigrams = count_table(learned, shards)
     known = frequent_words(unigrams)
     bigrams = count_table(learned, shards, known)
     pairs, fitted, held = _frequent(bigrams, known.tokens * LEAST_SHARE)
-    model = docs.sparkSession.sparkContext.broadcast(Mixture(known, learn_weights(bigrams, known), pairs, fitted + held))
+    places = rare_places(source, known, shards)
+    model = docs.sparkSession.sparkContext.broadcast(Mixture(known, learn_weights(bigrams, places, known), pairs, fitted + held))
 
-    names = ["shard", "kind", "keys", "counts", "rows", "ids"]
-    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
-    schema = "shard int, kind int, keys binary, counts binary, rows binary, ids binary"
+    names = ["shard", "keys", "counts", "rows", "ids"]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    schema = "shard int, keys binary, counts binary, rows binary, ids binary"
     sums = ["id", "n_tokens", "n_known", "base_score", "score"]
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """What broadcast counts decide is summed here; rarer words and pairs go to their shards."""
+        """What broadcast counts decide is summed here; rarer pairs of frequent words go to their shards."""
         m = model.value
         for batch in batches:
             for part in slices(batch, "text", 2 * SLICE_BYTES):
@@ -259,14 +323,14 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 sure = m.pairs[at] == pair if len(m.pairs) else np.zeros(len(pair), bool)
                 known_ = np.bincount(rows[common], counts[common] > 0, n)
                 base = np.bincount(rows[common], m.words.base(counts[common]), n)
-                score = np.bincount(rows[sure], m.log10(pair[sure], m.counts[at[sure]]), n)
+                score = np.bincount(rows[sure], m.log10_of(pair[sure], m.counts[at[sure]]), n)
                 decided = _sums(part.column("id"), np.bincount(rows, minlength=n), known_, base, score)
-                out = [[int(hashes[0] % np.uint64(shards)), 2, None, None, b"", _bytes(decided)]]
-                for kind, keys, of in ((0, hashes[~common].view(np.int64), rows[~common]), (1, pair[~sure], rows[~sure])):
-                    for shard, key, row in _packed(shards, keys, of.astype(np.int32)):
-                        here, row = np.unique(np.frombuffer(row, np.int32), return_inverse=True)
-                        ids = pa.RecordBatch.from_arrays([part.column("id").take(pa.array(here))], ["id"])
-                        out.append([shard, kind, key, None, row.astype(np.int32).tobytes(), _bytes(ids)])
+                out = [[int(hashes[0] % np.uint64(shards)), None, None, None, _bytes(decided)]]
+                open_ = both_frequent(pair) & ~sure
+                for shard, key, row in _packed(shards, pair[open_], rows[open_].astype(np.int32)):
+                    here, row = np.unique(np.frombuffer(row, np.int32), return_inverse=True)
+                    ids = pa.RecordBatch.from_arrays([part.column("id").take(pa.array(here))], ["id"])
+                    out.append([shard, key, None, row.astype(np.int32).tobytes(), _bytes(ids)])
                 yield _batch(out, names, kinds)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -274,12 +338,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         m, at_hand, held, keys, counts = model.value, None, [], None, None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
-                if row["kind"] == 2:
+                if row["keys"] is None:
                     yield pa.ipc.open_stream(row["ids"]).read_next_batch()
                     continue
-                if (row["shard"], row["kind"]) != at_hand:
-                    at_hand, held, keys = (row["shard"], row["kind"]), [], np.zeros(1, np.int64)
-                    counts = np.zeros(1, np.int64)
+                if row["shard"] != at_hand:
+                    at_hand, held, keys, counts = row["shard"], [], np.zeros(1, np.int64), np.zeros(1, np.int64)
                 if row["rows"] is None:
                     held.append((np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int64)))
                     continue
@@ -290,22 +353,26 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 seen = np.where(keys[at] == wanted, counts[at], 0)
                 ids = pa.ipc.open_stream(row["ids"]).read_next_batch().column(0)
-                n, zero = len(ids), np.zeros(len(ids))
-                if row["kind"] == 0:
-                    yield _sums(ids, zero, np.bincount(of, seen > 0, n), np.bincount(of, m.words.base(seen), n), np.bincount(of, m.words.within_rare(seen), n))
-                else:
-                    yield _sums(ids, zero, zero, zero, np.bincount(of, m.log10(wanted, seen), n))
+                zero = np.zeros(len(ids))
+                yield _sums(ids, zero, zero, zero, np.bincount(of, m.log10_of(wanted, seen), len(ids)))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = model.value
+        for batch in (b for b in batches if len(b)):
+            context, own, pair = _seen(batch, m.words.totals, "n")
+            new = batch.column("own").to_numpy() < 0  # frequent words have been added up already
+            yield _sums(batch.column("id"), np.zeros(len(batch)), new & (own > 0), np.where(new, m.words.base(own), 0), m.log10(context, own, pair))
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = [(_column(batch.slice(i, 1), "fitted", np.int64) + _column(batch.slice(i, 1), "held", np.int64)).tobytes() for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "kind", "keys")), pa.array(totals, pa.binary()), pa.nulls(len(batch), pa.binary()), pa.nulls(len(batch), pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "keys")), pa.array(totals, pa.binary()), pa.nulls(len(batch), pa.binary()), pa.nulls(len(batch), pa.binary())], names)
 
     whole = F.floor(F.col("shard") / SHARD_PARTS).cast("int")
-    tables = [t.withColumn("shard", whole).withColumn("kind", F.lit(k)).mapInArrow(added, schema) for k, t in enumerate((unigrams, bigrams))]
-    requests = source.select("id", "text").mapInArrow(asked, schema).union(tables[0]).union(tables[1])
-    ordered = requests.repartition(2 * shards, "shard", "kind").sortWithinPartitions("shard", "kind", F.col("rows").isNotNull())
-    parts = ordered.mapInArrow(answered, "id long, n_tokens long, n_known long, base_score double, score double")
+    requests = source.select("id", "text").mapInArrow(asked, schema).union(bigrams.withColumn("shard", whole).mapInArrow(added, schema))
+    ordered = requests.repartition(shards, "shard").sortWithinPartitions("shard", F.col("rows").isNotNull())
+    summed_ = "id long, n_tokens long, n_known long, base_score double, score double"
+    parts = ordered.mapInArrow(answered, summed_).union(places.mapInArrow(rare, summed_))
     total = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in sums[1:]))
     return total.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 

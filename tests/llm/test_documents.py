@@ -154,14 +154,40 @@ def test_language_model_counts_and_probabilities(spark, docs):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
-def test_rare_words_are_looked_up_in_shards(docs, monkeypatch):
-    """With a high frequency limit nearly all words are rare; counts stay the same."""
+def test_rare_words_have_bigrams_of_their_own(docs, monkeypatch):
+    """Whatever share makes a word frequent, counts and scores stay the same."""
     import driftline.llm.language_model as model
 
     frame, _ = docs
-    exact = {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in score_texts(frame, F.col("doc_id") % 5 != 0).collect()}
-    monkeypatch.setattr(model, "LEAST_SHARE", 0.01)
-    assert {r.doc_id: (r.n_known, round(r.base_score, 6)) for r in score_texts(frame, F.col("doc_id") % 5 != 0).collect()} == exact
+    scores = []
+    for share in (2.0**-20, 0.01, 0.2):
+        monkeypatch.setattr(model, "LEAST_SHARE", share)
+        scores.append({r.doc_id: (r.n_known, r.base_score, r.score) for r in score_texts(frame, F.col("doc_id") % 5 != 0).collect()})
+    for other in scores[1:]:
+        assert other.keys() == scores[0].keys()
+        assert all(other[i] == pytest.approx(scores[0][i]) for i in other)
+
+
+def test_language_model_equals_plain_mixture(spark, monkeypatch):
+    """Texts made up for this test; the mixture weights are given, so that every probability can be computed by hand."""
+    import math
+    from collections import Counter
+
+    import numpy as np
+
+    import driftline.llm.language_model as model
+
+    texts = ["red fox runs", "red fox sleeps", "a red hen", "the hen runs", "red fox", "", "new words only"]
+    monkeypatch.setattr(model, "LEAST_SHARE", 0.1)
+    monkeypatch.setattr(model, "learn_weights", lambda *_: np.tile([0.2, 0.3, 0.5], (65, 1)))
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") < 5).collect()}
+    tokens = [[*t.split(), None] for t in texts]
+    words = Counter(w for t in tokens[:5] for w in t)
+    pairs = Counter(p for t in tokens[:5] for p in zip([None, *t], t))
+    n, v = sum(words.values()), len(words)
+    for i, t in enumerate(tokens):
+        chances = (0.2 / (v + 1) + 0.3 * words[w] / n + 0.5 * pairs[h, w] / max(words[h], 1) for h, w in zip([None, *t], t))
+        assert found[i] == pytest.approx(sum(map(math.log10, chances)))
 
 
 def test_licence_templates(spark):
