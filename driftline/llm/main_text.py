@@ -3,7 +3,8 @@
 Blocks in menus, headers, footers, sidebars, notices, adverts, forms and comments are dropped by
 their markup, and blocks inside an article element are kept whole.  Other text is held against
 the other pages of its host: its word suffixes are put in order by their first words, which brings
-shared passages together, and words under a long shared passage are dropped as boilerplate.
+shared passages together, and words under a long shared passage are dropped as boilerplate.  Near-copies of a
+page count as one page, so a dated or printed version doesn't erase the text it repeats.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftline.llm.minhash import near_duplicates
 from driftline.llm.storage import stored
 from driftline.llm.tokens import mix, words
 
@@ -143,13 +145,28 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
+def shared_passages(loose: DataFrame) -> DataFrame:
+    """Runs of words that different pages of a host share, by page: ``host, print, shared``.
+
+    ``loose`` has a row for every page with ``host``, ``print`` (hash of its loose text), ``windows`` and ``text``.
+    """
+    suffixes = loose.select("host", "print", F.explode("windows").alias("window"))
+    repeated = suffixes.groupBy("host", "window").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("host", "window")
+    found = stored(suffixes.join(repeated, ["host", "window"]).distinct(), "passages")
+    texts = loose.join(found.select("print").distinct(), "print", "left_semi").groupBy("print").agg(F.min("text").alias("text"))
+    page = near_duplicates(texts, "print").select("print", F.col("component_id").alias("page"))
+    found = found.join(page, "print")
+    apart = found.groupBy("host", "window").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a <> b").select("host", "window")
+    return found.join(apart, ["host", "window"]).groupBy("host", "print").agg(F.collect_set("window").alias("shared"))
+
+
 def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
     """Main text of every page: ``id_column, url_column, text, n_chars``.
 
     Character references are decoded, white space within a block becomes one space, blocks are joined
     by one line feed.  Null and empty pages have an empty text.  Pages of one host whose loose text is
-    equal count as one page, so copies of a page don't erase each other.  Pages without a URL form
-    a host of their own.  Rows that repeat an id come out as often as they came in.
+    equal or nearly so (80 % of all runs of five words) count as one page, so copies of a page don't erase
+    each other.  Pages without a URL form a host of their own.  Rows that repeat an id come out as often as they came in.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     source = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
@@ -157,11 +174,11 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
     parsed = stored(source.mapInArrow(_parse, f"id {kind}, url string, host string, blocks array<string>, inside array<boolean>, windows array<long>"), "blocks")
     parsed = parsed.withColumn("print", F.when(F.size("windows") > 0, F.xxhash64("windows")))
 
-    suffixes = parsed.where("print is not null").select("host", "print", F.explode("windows").alias("window"))
-    shared = suffixes.groupBy("host", "window").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a <> b").select("host", "window")
-    by_page = suffixes.join(shared, ["host", "window"]).groupBy("host", "print").agg(F.collect_set("window").alias("shared"))
     # Pages without loose text have nothing to look up, so they are not shuffled.
     settled = parsed.where("print is null").withColumn("shared", F.lit(None).cast("array<long>"))
-    compared = parsed.where("print is not null").join(by_page, ["host", "print"], "left")
-    cleaned = settled.unionByName(compared).mapInArrow(_clean, f"id {kind}, url string, text string")
+    loose = parsed.where("print is not null")
+    if not loose.isEmpty():
+        text = F.array_join(F.filter("blocks", lambda _, i: ~F.get("inside", i)), " ")
+        settled = settled.unionByName(loose.join(shared_passages(loose.withColumn("text", text)), ["host", "print"], "left"))
+    cleaned = settled.mapInArrow(_clean, f"id {kind}, url string, text string")
     return cleaned.select(F.col("id").alias(id_column), F.col("url").alias(url_column), "text", F.length("text").cast("long").alias("n_chars"))

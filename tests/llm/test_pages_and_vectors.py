@@ -104,6 +104,18 @@ def test_passages_shared_by_a_host_are_dropped_outside_articles(spark):
     assert found[11] == found[12] == line
 
 
+def test_near_copies_keep_their_text(spark):
+    """Made-up pages without an article element: two versions of one text, and a line that other pages have too."""
+    line = " ".join(f"menu{i}" for i in range(15))
+    body = {k: " ".join(f"{k}{i}" for i in range(90)) for k in "abc"}
+    pages = [("a", "1 May"), ("a", "2 June"), ("b", "3 May"), ("c", "4 May")]
+    rows = [(i, "http://h/", f"<p>{line}</p><p>{body[k]}</p><p>{day}</p>") for i, (k, day) in enumerate(pages)]
+    found = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{body[k]}\n{day}" for i, (k, day) in enumerate(pages)}
+    alone = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows[:2], "page_id long, url string, html string")).collect()}
+    assert alone == {i: f"{line}\n{body[k]}\n{day}" for i, (k, day) in enumerate(pages[:2])}
+
+
 def test_layout_names_do_not_hide_main_text():
     """Made-up pages with class names that blog themes use."""
     page = '<body class="home right-sidebar"><div class="site_header">menu</div><article class="post comments"><header class="entry-header">Title</header><p>Text</p><div class="x share">Share</div></article></body>'
