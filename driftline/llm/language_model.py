@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.storage import stored
-from driftline.llm.tokens import SLICE_BYTES, groups, mix, slices, words
+from driftline.llm.tokens import groups, mix, slices, words
 
 #: Least share of all tokens at which a word or bigram is broadcast.
 LEAST_SHARE = 2.0**-20
@@ -31,7 +31,7 @@ SHARD_BYTES, LEAST_SHARDS = 32 << 20, 12
 #: Parts in which each shard's counts are summed, so that a task holds one part at a time.
 SHARD_PARTS = 8
 #: Keys that a task gathers before it sends its counts on.
-HELD_KEYS = 1 << 20
+HELD_KEYS = 1 << 19
 #: The token that closes each text; it is also the context of a text's first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Share of the training texts held out to learn the weights, as one part in so many.
@@ -315,7 +315,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         """What broadcast counts decide is summed here; rarer pairs of frequent words go to their shards."""
         m = model.value
         for batch in batches:
-            for part in slices(batch, "text", 2 * SLICE_BYTES):
+            for part in slices(batch, "text"):
                 hashes, rows, first = closed(part.column("text"))
                 pair, n = class_pairs(m.words, hashes, first), len(part)
                 counts, common = m.words.totals[pair & 0xFFFFFFFF], pair & 0xFFFFFFFF > 0
