@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftline.llm.storage import stored
-from driftline.llm.tokens import groups, mix, slices, words
+from driftline.llm.tokens import SLICE_BYTES, groups, mix, slices, words
 
 #: Least share of all tokens at which a word or bigram is broadcast.
 LEAST_SHARE = 2.0**-20
 #: Bytes of text for each shard of the count tables, and the least number of shards.
-SHARD_BYTES, LEAST_SHARDS = 32 << 20, 12
+SHARD_BYTES, LEAST_SHARDS = 16 << 20, 12
 #: Parts in which each shard's counts are summed, so that a task holds one part at a time.
 SHARD_PARTS = 8
 #: Keys that a task gathers before it sends its counts on.
@@ -315,7 +315,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
         """What broadcast counts decide is summed here; rarer pairs of frequent words go to their shards."""
         m = model.value
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 * SLICE_BYTES):
                 hashes, rows, first = closed(part.column("text"))
                 pair, n = class_pairs(m.words, hashes, first), len(part)
                 counts, common = m.words.totals[pair & 0xFFFFFFFF], pair & 0xFFFFFFFF > 0
@@ -370,7 +370,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
 
     whole = F.floor(F.col("shard") / SHARD_PARTS).cast("int")
     requests = source.select("id", "text").mapInArrow(asked, schema).union(bigrams.withColumn("shard", whole).mapInArrow(added, schema))
-    ordered = requests.repartition(shards, "shard").sortWithinPartitions("shard", F.col("rows").isNotNull())
+    ordered = requests.repartition(2 * shards, "shard").sortWithinPartitions("shard", F.col("rows").isNotNull())
     summed_ = "id long, n_tokens long, n_known long, base_score double, score double"
     parts = ordered.mapInArrow(answered, summed_).union(places.mapInArrow(rare, summed_))
     total = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in sums[1:]))
