@@ -306,9 +306,9 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     places = rare_places(source, known, shards)
     model = docs.sparkSession.sparkContext.broadcast(Mixture(known, learn_weights(bigrams, places, known), pairs, fitted + held))
 
-    names = ["shard", "keys", "counts", "rows", "ids"]
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
-    schema = "shard int, keys binary, counts binary, rows binary, ids binary"
+    names = ["shard", "slice", "keys", "counts", "rows", "ids"]
+    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+    schema = "shard int, slice long, keys binary, counts binary, rows binary, ids binary"
     sums = ["id", "n_tokens", "n_known", "base_score", "score"]
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -325,21 +325,22 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 base = np.bincount(rows[common], m.words.base(counts[common]), n)
                 score = np.bincount(rows[sure], m.log10_of(pair[sure], m.counts[at[sure]]), n)
                 decided = _sums(part.column("id"), np.bincount(rows, minlength=n), known_, base, score)
-                out = [[int(hashes[0] % np.uint64(shards)), None, None, None, _bytes(decided)]]
+                home = part.column("id")[0].as_py() or 0  # brings the answers for one slice of text together
+                out = [[int(hashes[0] % np.uint64(shards)), home, None, None, None, _bytes(decided)]]
                 open_ = both_frequent(pair) & ~sure
                 for shard, key, row in _packed(shards, pair[open_], rows[open_].astype(np.int32)):
                     here, row = np.unique(np.frombuffer(row, np.int32), return_inverse=True)
                     ids = pa.RecordBatch.from_arrays([part.column("id").take(pa.array(here))], ["id"])
-                    out.append([shard, key, None, row.astype(np.int32).tobytes(), _bytes(ids)])
+                    out.append([shard, home, key, None, row.astype(np.int32).tobytes(), _bytes(ids)])
                 yield _batch(out, names, kinds)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shard's counts come first, then what was asked of it."""
+        """Each shard's counts come first, then what was asked of it.  All answers to a request form one row."""
         m, at_hand, held, keys, counts = model.value, None, [], None, None
         for batch in batches:
             for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 if row["keys"] is None:
-                    yield pa.ipc.open_stream(row["ids"]).read_next_batch()
+                    yield _batch([[row["slice"], row["ids"]]], ["slice", "sums"], [pa.int64(), pa.binary()])
                     continue
                 if row["shard"] != at_hand:
                     at_hand, held, keys, counts = row["shard"], [], np.zeros(1, np.int64), np.zeros(1, np.int64)
@@ -353,8 +354,23 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
                 at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
                 seen = np.where(keys[at] == wanted, counts[at], 0)
                 ids = pa.ipc.open_stream(row["ids"]).read_next_batch().column(0)
-                zero = np.zeros(len(ids))
-                yield _sums(ids, zero, zero, zero, np.bincount(of, m.log10_of(wanted, seen), len(ids)))
+                score = pa.array(np.bincount(of, m.log10_of(wanted, seen), len(ids)))
+                answer = pa.RecordBatch.from_arrays([ids, score], ["id", "score"])
+                yield _batch([[row["slice"], _bytes(answer)]], ["slice", "sums"], [pa.int64(), pa.binary()])
+
+    def collected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Answers added up by text, a slice at a time."""
+        held, size, at_hand = [], 0, None
+        for batch in batches:
+            for home, packed in zip(batch.column("slice").to_pylist(), batch.column("sums")):
+                if held and (home != at_hand or size > HELD_KEYS):
+                    yield _added_up(held, sums)
+                    held, size = [], 0
+                at_hand = home
+                held.append(pa.ipc.open_stream(packed.as_buffer()).read_all())
+                size += len(held[-1])
+        if held:
+            yield _added_up(held, sums)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
@@ -366,13 +382,15 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals = [(_column(batch.slice(i, 1), "fitted", np.int64) + _column(batch.slice(i, 1), "held", np.int64)).tobytes() for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("shard", "keys")), pa.array(totals, pa.binary()), pa.nulls(len(batch), pa.binary()), pa.nulls(len(batch), pa.binary())], names)
+            none = pa.nulls(len(batch), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("shard"), pa.nulls(len(batch), pa.int64()), batch.column("keys"), pa.array(totals, pa.binary()), none, none], names)
 
     whole = F.floor(F.col("shard") / SHARD_PARTS).cast("int")
     requests = source.select("id", "text").mapInArrow(asked, schema).union(bigrams.withColumn("shard", whole).mapInArrow(added, schema))
     ordered = requests.repartition(2 * shards, "shard").sortWithinPartitions("shard", F.col("rows").isNotNull())
     summed_ = "id long, n_tokens long, n_known long, base_score double, score double"
-    parts = ordered.mapInArrow(answered, summed_).union(places.mapInArrow(rare, summed_))
+    answers = ordered.mapInArrow(answered, "slice long, sums binary").repartition(shards, "slice").sortWithinPartitions("slice")
+    parts = answers.mapInArrow(collected, summed_).union(places.mapInArrow(rare, summed_))
     total = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in sums[1:]))
     return total.select(F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
@@ -382,6 +400,13 @@ def _sums(ids: pa.Array, tokens: np.ndarray, known: np.ndarray, base: np.ndarray
     return pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_known", "base_score", "score"])
 
 
+def _added_up(parts: list[pa.Table], names: list[str]) -> pa.RecordBatch:
+    """Sums by the first of ``names``; a part may lack some of the other columns."""
+    total = pa.concat_tables(parts, promote_options="default").group_by(names[0], use_threads=False).aggregate([(c, "sum") for c in names[1:]])
+    columns = [total.column(names[0]), *(total.column(f"{c}_sum").fill_null(0) for c in names[1:])]
+    return pa.RecordBatch.from_arrays([c.combine_chunks() for c in columns], names)
+
+
 def _bytes(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema) as out:
