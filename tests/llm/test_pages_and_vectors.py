@@ -43,7 +43,12 @@ def test_near_vectors_equal_all_pairs(vectors, monkeypatch, block):
     assert found == {i: (len(links.get(i, ())), part[i], part[i] == i) for i in part}
 
 
-def test_top_matches_equal_all_scores(vectors):
+@pytest.mark.parametrize("block,shard_blocks,asked", [(1024, 64, 256), (8, 3, 2)])
+def test_top_matches_equal_all_scores(vectors, monkeypatch, block, shard_blocks, asked):
+    import driftline.llm.vector_search as search
+
+    for name, size in (("BLOCK", block), ("SHARD_BLOCKS", shard_blocks), ("QUERIES", asked)):
+        monkeypatch.setattr(search, name, size)
     frame, rows = vectors
     whole = {i: np.floor(1024 * np.array(v, float)).astype(int) for i, v, _ in rows if usable(v)}
     found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_matches(frame, F.col("vec_id") % 100 == 0, k=7).collect()}
