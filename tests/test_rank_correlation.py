@@ -41,7 +41,7 @@ def test_all_pairs(spark):
     assert found[2, "price", "index"] == found[1, "index", "other"] == (0, None)
 
 
-@pytest.mark.parametrize("query", [stats.lag_correlation])
+@pytest.mark.parametrize("query", [stats.lag_correlation, stats.spearman_correlation])
 def test_pairs_of_values_are_never_rows(spark, query):
     plan = query(spark, data_dir("sf0.001")).select(F.sum("n"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "Window" not in plan
