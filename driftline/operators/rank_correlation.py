@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Rows without a date come first.
-NO_DATE = -(2**31)
+from driftline.operators.fill import day_numbers
+
 #: Pair of variables, shift between them, number of paired values and their correlation.
 Correlation = tuple[str, str, int, int, float | None]
 
@@ -43,7 +43,7 @@ class Series:
     """Variables of one series, each with the positions and order codes of its values."""
 
     def __init__(self, rows: pa.Table, observed: pa.Table, measures: Sequence[str]) -> None:
-        dates = rows.column("date").cast(pa.int32()).fill_null(NO_DATE).to_numpy()
+        dates = day_numbers(rows.column("date"))
         order = np.argsort(dates, kind="stable")
         dates, self.length = dates[order], len(dates)
         self.places: dict[str, np.ndarray] = {}
@@ -52,7 +52,7 @@ class Series:
             column = rows.column(name).take(pa.array(order))
             self._add(name, np.flatnonzero(column.is_valid().to_numpy()), column.drop_null().to_numpy())
         names = observed.column("feature_name").combine_chunks().dictionary_encode()
-        day, value = observed.column("date").cast(pa.int32()).to_numpy(), observed.column("value").to_numpy()
+        day, value = day_numbers(observed.column("date")), observed.column("value").to_numpy()
         at = np.searchsorted(dates, day)
         on_row = (at < self.length) & (dates[np.minimum(at, self.length - 1)] == day) if self.length else np.zeros(len(day), bool)
         for i, name in enumerate(names.dictionary.to_pylist()):
