@@ -1,10 +1,18 @@
 import datetime as dt
 
+import pytest
+
 from driftline.operators.fill import align_on_dates
-from driftline.plans import prices
+from driftline.plans import features, prices
 from tests.oracle import data_dir
 
 
+@pytest.mark.parametrize("query", [features.indicator_long])
+def test_no_aggregate_keeps_room_for_every_indicator(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "pivotfirst" not in plan.lower()
+
+
 def test_aligned_dates_are_not_shuffled_for_every_indicator(spark):
     plan = prices.aligned_indicators(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and "Join" not in plan
