@@ -3,11 +3,11 @@ import datetime as dt
 import pytest
 
 from driftline.operators.fill import align_on_dates
-from driftline.plans import features, prices
+from driftline.plans import features, prices, stats
 from tests.oracle import data_dir
 
 
-@pytest.mark.parametrize("query", [features.indicator_long])
+@pytest.mark.parametrize("query", [features.indicator_long, stats.missing_pattern_matrix])
 def test_no_aggregate_keeps_room_for_every_indicator(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "pivotfirst" not in plan.lower()
