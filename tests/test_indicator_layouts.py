@@ -7,7 +7,7 @@ from driftline.plans import features, prices, stats
 from tests.oracle import data_dir
 
 
-@pytest.mark.parametrize("query", [features.indicator_long, stats.missing_pattern_matrix])
+@pytest.mark.parametrize("query", [features.indicator_long, stats.missing_pattern_matrix, stats.yearly_coverage])
 def test_no_aggregate_keeps_room_for_every_indicator(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert "pivotfirst" not in plan.lower()
