@@ -3,7 +3,8 @@
 The occurrences of all frequent phrases of one length form a relation of (place, phrase), sorted by
 place and stored.  Joining it with itself at the next place in the same piece of text gives the
 occurrences of phrases one word longer.  These are counted over the whole corpus, and only those of
-frequent phrases are stored for the next length.
+frequent phrases are stored for the next length.  A count names a text in which the phrase stands, by a
+mark, so that the phrase's words are written there and not by every task that meets it.
 
 Words and phrases are 64-bit hashes, which take in the language.  Places follow each other without
 a gap only within one piece, so a border between pieces or texts never joins.
@@ -39,6 +40,8 @@ TALLY_ITEMS = 400_000
 FILTER_BITS, BITS_EACH = 1 << 29, 16
 #: Bits in one value of Spark's bitmap functions.
 PAGE_BITS = 1 << 15
+#: Marks of texts or stored rows.  A count carries one, so that few tasks describe a phrase.
+MARKS = 256
 #: Parts that a language's phrases are ranked in before they are ranked together.
 RANK_PARTS = 64
 
@@ -50,15 +53,19 @@ SEPARATORS[[0x20, 0x09]] = True
 
 @dataclass(frozen=True)
 class Occurrences:
-    """Phrases by place; ``heads`` and ``tails`` are each phrase without its last and first word."""
+    """Phrases by place; ``heads`` and ``tails`` are each phrase without its last and first word.
+
+    ``marks`` are small numbers that tell the texts, or stored rows, of the occurrences apart.
+    """
 
     places: np.ndarray
     phrases: np.ndarray
+    marks: np.ndarray
     heads: np.ndarray | None = None
     tails: np.ndarray | None = None
 
     def where(self, kept: np.ndarray) -> Occurrences:
-        parts = (x if x is None else x[kept] for x in (self.places, self.phrases, self.heads, self.tails))
+        parts = (x if x is None else x[kept] for x in (self.places, self.phrases, self.marks, self.heads, self.tails))
         return Occurrences(*parts)
 
 
@@ -80,6 +87,17 @@ class Filter:
         return found
 
 
+def _marks(phrases: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A mark for each phrase: the same for all between two bounds, and made from them alone."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(phrases.view(np.uint64))])[bounds]
+    return np.repeat((mix(np.diff(sums)) % np.uint64(MARKS)).view(np.int64), np.diff(bounds))
+
+
+def marked(phrases: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Phrase and mark as one value."""
+    return phrases ^ marks ^ (marks << np.int64(32))
+
+
 def frequent_filter(counts: DataFrame) -> Filter:
     """The filter for the column ``phrase`` of ``counts``, built by Spark page by page."""
     wanted = max(PAGE_BITS, min(FILTER_BITS, BITS_EACH * counts.count()))
@@ -127,7 +145,7 @@ def _word_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[TextWords]:
         borders = np.cumsum(BORDER[found.data], dtype=np.int64)
         places = np.arange(len(rows)) + rows + (borders[found.starts] if len(rows) else 0)
         phrases = mix(found.hashes ^ _language_hashes(languages)[rows]).view(np.int64)
-        yield TextWords(places, phrases, found=found, languages=languages)
+        yield TextWords(places, phrases, _marks(phrases, found.bounds), found=found, languages=languages)
 
 
 def _joined(relation: Occurrences) -> Occurrences:
@@ -135,13 +153,14 @@ def _joined(relation: Occurrences) -> Occurrences:
     at = np.flatnonzero(np.diff(relation.places) == 1)
     heads, tails = relation.phrases[at], relation.phrases[at + 1]
     phrases = mix(mix(heads.view(np.uint64)) + tails.view(np.uint64)).view(np.int64)
-    return Occurrences(relation.places[at], phrases, heads, tails)
+    return Occurrences(relation.places[at], phrases, relation.marks[at], heads, tails)
 
 
 def _read_relation(batches: Iterator[pa.RecordBatch]) -> Iterator[Occurrences]:
     for part in (batch.slice(i, ROWS_AT_ONCE) for batch in batches for i in range(0, len(batch), ROWS_AT_ONCE)):
         steps, phrases = (part.column(c).flatten().to_numpy() for c in ("steps", "phrases"))
-        yield Occurrences(np.cumsum(steps, dtype=np.int64), phrases)
+        bounds = np.append(0, np.cumsum(part.column("phrases").value_lengths().to_numpy()))
+        yield Occurrences(np.cumsum(steps, dtype=np.int64), phrases, _marks(phrases, bounds))
 
 
 def _relation_rows(relation: Occurrences) -> pa.RecordBatch:
@@ -156,16 +175,20 @@ def _relation_rows(relation: Occurrences) -> pa.RecordBatch:
 
 
 class _Tally:
-    """Counts of distinct phrases, passed on when they become many."""
+    """Counts of distinct phrases, each with a mark it occurs at, passed on when they become many.
+
+    A row has ``a``: the count times ``MARKS``, plus the mark.
+    """
 
     def __init__(self) -> None:
-        self.phrases, self.counts = [], []
+        self.phrases, self.counts, self.marks = [], [], []
         self.held = self.settled = 0
 
-    def add(self, phrases: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found, counts = np.unique(phrases, return_counts=True)
+    def add(self, relation: Occurrences) -> Iterator[pa.RecordBatch]:
+        found, at, counts = np.unique(relation.phrases, return_index=True, return_counts=True)
         self.phrases.append(found)
         self.counts.append(counts)
+        self.marks.append(relation.marks[at].astype(np.uint8))
         self.held += len(found)
         if self.held > max(TALLY_ITEMS // 2, 2 * self.settled):
             self._settle()
@@ -178,13 +201,14 @@ class _Tally:
         phrases, counts = phrases[order], np.concatenate(self.counts)[order]
         first = np.flatnonzero(np.diff(phrases, prepend=phrases[0] ^ 1))
         self.phrases, self.counts = [phrases[first]], [np.add.reduceat(counts, first)]
+        self.marks = [np.concatenate(self.marks)[order[first]]]
         self.held = self.settled = len(first)
 
     def rows(self) -> Iterator[pa.RecordBatch]:
         if self.held:
             self._settle()
-            for i in range(0, self.held, PHRASES_AT_ONCE):
-                yield pa.record_batch({"phrase": self.phrases[0][i : i + PHRASES_AT_ONCE], "a": self.counts[0][i : i + PHRASES_AT_ONCE]})
+            for part in (slice(i, i + PHRASES_AT_ONCE) for i in range(0, self.held, PHRASES_AT_ONCE)):
+                yield pa.record_batch({"phrase": self.phrases[0][part], "a": self.counts[0][part] * MARKS + self.marks[0][part]})
         self.__init__()
 
 
@@ -215,9 +239,19 @@ _WORD_ROWS = pa.schema([*_LISTS, ("phrase", pa.int64()), ("lang", pa.string()),
 _PHRASE_ROWS = pa.schema([*_LISTS, ("phrase", pa.int64()), ("head", pa.int64()), ("tail", pa.int64())])
 
 
+def _summed() -> list[Column]:
+    """Sum of the counts of a phrase, and one of its marks."""
+    return [F.expr(f"sum(a div {MARKS})").alias("a"), F.expr(f"max(a % {MARKS})").alias("mark")]
+
+
+def _described_filter(counts: DataFrame) -> Filter:
+    """The filter for the phrases of ``counts`` where they have their mark."""
+    return frequent_filter(counts.select(F.col("phrase").bitwiseXOR(F.col("mark")).bitwiseXOR(F.shiftleft("mark", 32)).alias("phrase")))
+
+
 def _frequent(counted: DataFrame, least: int, length: int) -> DataFrame:
     # tasks have summed their counts already: rows are dealt out as they are, without a hash table before the shuffle
-    summed = counted.repartition("phrase").groupBy("phrase").agg(F.sum("a").alias("a"))
+    summed = counted.repartition("phrase").groupBy("phrase").agg(*_summed())
     return stored(summed.where(F.col("a") >= least), f"frequent-{length}")
 
 
@@ -227,28 +261,30 @@ def _frequent_words(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally, languages = _Tally(), Counter()
         for found in _word_occurrences(batches):
-            yield from (_with_nulls(rows, _COUNTS) for rows in tally.add(found.phrases))
+            yield from (_with_nulls(rows, _COUNTS) for rows in tally.add(found))
             languages.update(found.by_language())
         yield from (_with_nulls(rows, _COUNTS) for rows in tally.rows())
-        yield _with_nulls(pa.record_batch({"lang": pa.array(languages.keys(), pa.string()), "a": pa.array(languages.values(), pa.int64())}), _COUNTS)
+        yield _with_nulls(pa.record_batch({"lang": pa.array(languages.keys(), pa.string()), "a": pa.array([n * MARKS for n in languages.values()], pa.int64())}), _COUNTS)
 
-    counted = docs.mapInArrow(count, "phrase bigint, lang string, a bigint").repartition("phrase", "lang").groupBy("phrase", "lang").agg(F.sum("a").alias("a"))
+    counted = docs.mapInArrow(count, "phrase bigint, lang string, a bigint").repartition("phrase", "lang").groupBy("phrase", "lang").agg(*_summed())
     counted = stored(counted.where(F.col("phrase").isNull() | (F.col("a") >= least)), "frequent-1")
     sizes = counted.where("phrase is null").select("lang", F.col("a").alias("n"))
-    counts = counted.where("phrase is not null").select("phrase", "a")
+    counts = counted.where("phrase is not null").select("phrase", "a", "mark")
     known = docs.sparkSession.sparkContext.broadcast(frequent_filter(counts))
+    described_here = docs.sparkSession.sparkContext.broadcast(_described_filter(counts))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Seen()
         for found in _word_occurrences(batches):
             at = np.flatnonzero(known.value.passes(found.phrases))
-            kept = Occurrences(found.places[at], found.phrases[at])
+            kept = Occurrences(found.places[at], found.phrases[at], found.marks[at])
             yield _with_nulls(_relation_rows(kept), _WORD_ROWS)
-            yield _with_nulls(found.described(at[seen.first(kept.phrases)]), _WORD_ROWS)
+            at = at[described_here.value.passes(marked(kept.phrases, kept.marks))]
+            yield _with_nulls(found.described(at[seen.first(found.phrases[at])]), _WORD_ROWS)
 
     rows = stored(docs.mapInArrow(keep, f"{RELATION}, phrase bigint, lang string, word string"), "occurrences-1")
     named = rows.where("phrase is not null").groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("word").alias("text"))
-    described = named.join(counts, "phrase").withColumns({"last": F.col("text"), "starts": F.array("a"), "ends": F.array("a")})
+    described = named.join(counts.drop("mark"), "phrase").withColumns({"last": F.col("text"), "starts": F.array("a"), "ends": F.array("a")})
     return rows.where("steps is not null").select("steps", "phrases"), stored(described, "phrases-1"), sizes
 
 
@@ -258,11 +294,12 @@ def _longer_phrases(relation: DataFrame, shorter: DataFrame, least: int, length:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for found in _read_relation(batches):
-            yield from tally.add(_joined(found).phrases)
+            yield from tally.add(_joined(found))
         yield from tally.rows()
 
     counts = _frequent(relation.mapInArrow(count, "phrase bigint, a bigint"), least, length)
     known = relation.sparkSession.sparkContext.broadcast(frequent_filter(counts))
+    described_here = relation.sparkSession.sparkContext.broadcast(_described_filter(counts))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Seen()
@@ -270,7 +307,8 @@ def _longer_phrases(relation: DataFrame, shorter: DataFrame, least: int, length:
             longer = _joined(found)
             kept = longer.where(known.value.passes(longer.phrases))
             yield _with_nulls(_relation_rows(kept), _PHRASE_ROWS)
-            new = kept.where(seen.first(kept.phrases))
+            new = kept.where(described_here.value.passes(marked(kept.phrases, kept.marks)))
+            new = new.where(seen.first(new.phrases))
             yield _with_nulls(pa.record_batch({"phrase": new.phrases, "head": new.heads, "tail": new.tails}), _PHRASE_ROWS)
 
     rows = stored(relation.mapInArrow(keep, f"{RELATION}, phrase bigint, head bigint, tail bigint"), f"occurrences-{length}")

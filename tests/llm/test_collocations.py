@@ -64,6 +64,17 @@ def test_phrases_equal_plain_counting(spark, monkeypatch):
     assert collected(collocations(frame, least=5, kept=40)) == wanted
 
 
+def test_few_tasks_describe_a_phrase(spark, monkeypatch):
+    """Made-up texts: the same phrase stands in each of 40 tasks, among other words."""
+    tables, stored = {}, mined.stored
+    monkeypatch.setattr(mined, "stored", lambda df, name: tables.setdefault(name, stored(df, name)))
+    texts = spark.range(0, 40, 1, 40).selectExpr("concat('w', id, ' new york city') as text", "'en' as lang")
+    assert [r.phrase for r in collocations(texts).collect()] == ["new york city"]
+    for name in ("occurrences-1", "occurrences-2", "occurrences-3"):
+        described = tables[name].where("phrase is not null").groupBy("phrase").count().collect()
+        assert described and all(r["count"] < 10 for r in described)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     """Made-up counts whose products pass 64 bits."""
     n = 3 * 10**18 + 1
