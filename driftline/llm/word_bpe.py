@@ -49,8 +49,8 @@ SPLIT_WITH_NEWER = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--{_new
 
 #: Words of more bytes are merged with a queue.
 LONG_WORD = 100
-#: Rank and token of a pair that never merges.
-NO_MERGE = (1 << 40, -1)
+#: Rank of a pair that never merges.
+NO_MERGE = 1 << 40
 
 
 def byte_letters() -> list[str]:
@@ -62,9 +62,10 @@ def byte_letters() -> list[str]:
 
 @dataclass(frozen=True)
 class WordMerges:
-    """Merges of token pairs by rank, and the tokens of each byte within and at the end of a word."""
+    """Ranks of token pairs, the token that each rank makes, and the tokens of each byte within and at the end of a word."""
 
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: dict[tuple[int, int], int]
+    made: list[int]
     inner: list[int]
     last: list[int]
     tokens: list[str]
@@ -75,12 +76,16 @@ class WordMerges:
         ids = [self.inner[b] for b in word[:-1]] + [self.last[word[-1]]]
         if len(ids) > LONG_WORD:
             return self._merged_long(ids)
-        rank = self.merges.get
-        while len(ids) > 1:
-            (_, new), i = min((rank(pair, NO_MERGE), i) for i, pair in enumerate(zip(ids, ids[1:])))
-            if new < 0:
-                break
-            ids[i : i + 2] = [new]
+        rank, made = self.merges.get, self.made
+        ranks = [rank(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < NO_MERGE:
+            i = ranks.index(best)
+            ids[i] = new = made[best]
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], new), NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = rank((new, ids[i + 1]), NO_MERGE)
         return ids
 
     def _merged_long(self, ids: list[int]) -> list[int]:
@@ -90,11 +95,11 @@ class WordMerges:
         queue = [(self.merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
         heapq.heapify(queue)
         while queue:
-            (_, new), i, pair = heapq.heappop(queue)
+            best, i, pair = heapq.heappop(queue)
             right = after[i]
             if right == end or (ids[i], ids[right]) != pair:
                 continue
-            ids[i], ids[right] = new, -1
+            ids[i], ids[right] = self.made[best], -1
             after[i] = following = after[right]
             if following < end:
                 before[following] = i
@@ -114,9 +119,10 @@ def read_merges(path: str) -> WordMerges:
     tokens = [""] * (max(*vocabulary.values(), *added.values()) + 1)
     for token, i in [*vocabulary.items(), *added.items()]:
         tokens[i] = token
-    merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(whole["model"]["merges"])}
+    merges = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(whole["model"]["merges"])}
+    made = [vocabulary[a + b] for a, b in whole["model"]["merges"]]
     letters = byte_letters()
-    return WordMerges(merges, [vocabulary[x] for x in letters], [vocabulary[x + end] for x in letters], tokens, added)
+    return WordMerges(merges, made, [vocabulary[x] for x in letters], [vocabulary[x + end] for x in letters], tokens, added)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import struct
+from dataclasses import replace
 
 import pytest
 from tokenizers import Tokenizer
@@ -59,6 +60,21 @@ def test_every_split_between_lexicon_and_merges_gives_the_same_ids(known, monkey
                 assert ids.tolist() == known.encode(text, add_special_tokens=False).ids
 
 
+def test_a_merge_looks_only_at_its_neighbours():
+    class Counted(dict):
+        looks = 0
+
+        def get(self, *args):
+            self.looks += 1
+            return super().get(*args)
+
+    merges = read_merges(PATH)
+    counted = replace(merges, merges=Counted(merges.merges))
+    word = b"internationalization" * 4
+    assert counted.merged(word) == merges.merged(word)
+    assert counted.merges.looks < 3 * len(word)
+
+
 def test_lexicon_shares_endings(tmp_path):
     words = sorted(f"{a}{b}tion".encode() for a in "abcdefgh" for b in "aeiou")
     lexicon = Lexicon.compiled((w, [i, i + 1]) for i, w in enumerate(words))
